@@ -48,7 +48,7 @@ def size_trades(trades: DataFrame, capital=DEFAULT_CAPITAL, lot=DEFAULT_LOT) ->
                         .cast(MONEY)))
 
 
-def _bucketed(sized: DataFrame, block: int) -> DataFrame:
+def bucketed(sized: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Level 1: running sum and running peak within each (portfolio, day, line block)."""
     w = (Window.partitionBy(*BUCKET).orderBy("line_no")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -57,24 +57,38 @@ def _bucketed(sized: DataFrame, block: int) -> DataFrame:
     return withc.withColumn("_m", F.max("_c").over(w))
 
 
-def _bucket_summaries(bucketed: DataFrame) -> DataFrame:
-    """Levels 2 and 3: one row per bucket with its offset and the peak carried into it."""
-    s = bucketed.groupBy(*BUCKET).agg(
+def bucket_stats(bucketed: DataFrame) -> DataFrame:
+    """Level 2: each bucket's sum ``_S``, running-sum range ``_M``/``_L``, deepest ``_D``, trades ``_n``.
+
+    Grouped on the keys the level-1 window already partitioned by, so no shuffle.
+    """
+    return bucketed.groupBy(*BUCKET).agg(
         F.sum("trade_pnl").cast(MONEY).alias("_S"),
-        F.max("_c").alias("_M"),
-        F.min("_c").alias("_L"),
+        F.max("_c").cast(MONEY).alias("_M"),
+        F.min("_c").cast(MONEY).alias("_L"),
         F.min(F.col("_c") - F.col("_m")).cast(MONEY).alias("_D"),
         F.count(F.lit(1)).alias("_n"),
     )
+
+
+def carry(stats: DataFrame) -> DataFrame:
+    """Level 3: each bucket's ``_offset``, carried-in peak ``_prior`` and deepest drawdown ``_dd``.
+
+    The window runs over bucket rows of one portfolio, never over trade rows.
+    """
     earlier = (Window.partitionBy("portfolio").orderBy("trade_date", "_blk")
                .rowsBetween(Window.unboundedPreceding, -1))
-    s = s.withColumn("_offset", F.coalesce(F.sum("_S").over(earlier), F.lit(0)).cast(MONEY))
+    s = stats.withColumn("_offset", F.coalesce(F.sum("_S").over(earlier), F.lit(0)).cast(MONEY))
     s = s.withColumn("_prior", F.max(F.col("_offset") + F.col("_M")).over(earlier).cast(MONEY))
     # deepest drawdown inside the bucket, against both the in-bucket and the carried peak
     return s.withColumn(
         "_dd", F.least(F.col("_D"), (F.col("_offset") + F.col("_L") - F.col("_prior"))).cast(MONEY))
 
 
+def _bucket_summaries(bucketed: DataFrame) -> DataFrame:
+    return carry(bucket_stats(bucketed))
+
+
 def curve_with_drawdown(trades: DataFrame, capital=DEFAULT_CAPITAL, lot=DEFAULT_LOT,
                         block: int = DEFAULT_BLOCK) -> DataFrame:
     """Every trade with lot, trade P&L, cumulative P&L, balance, peak and drawdown.
@@ -84,10 +98,10 @@ def curve_with_drawdown(trades: DataFrame, capital=DEFAULT_CAPITAL, lot=DEFAULT_
     adaptive planner measures it small enough).
     """
     sized = size_trades(trades, capital, lot)
-    bucketed = _bucketed(sized, block)
-    summaries = _bucket_summaries(bucketed).select(*BUCKET, "_offset", "_prior")
+    rows = bucketed(sized, block)
+    summaries = _bucket_summaries(rows).select(*BUCKET, "_offset", "_prior")
     cap = F.lit(capital).cast(MONEY)
-    joined = bucketed.join(summaries, list(BUCKET))
+    joined = rows.join(summaries, list(BUCKET))
     cum = (F.col("_offset") + F.col("_c")).cast(MONEY)
     peak_cum = F.greatest(F.col("_prior"), F.col("_offset") + F.col("_m")).cast(MONEY)
     out = joined.select(
@@ -118,7 +132,7 @@ def drawdown(trades: DataFrame, capital=DEFAULT_CAPITAL, lot=DEFAULT_LOT,
 def bucket_summaries(trades: DataFrame, capital=DEFAULT_CAPITAL, lot=DEFAULT_LOT,
                      block: int = DEFAULT_BLOCK) -> DataFrame:
     """One row per (portfolio, day, line block): P&L, trades, offset and deepest drawdown."""
-    return _bucket_summaries(_bucketed(size_trades(trades, capital, lot), block))
+    return _bucket_summaries(bucketed(size_trades(trades, capital, lot), block))
 
 
 def portfolio_overview(trades: DataFrame, capital=DEFAULT_CAPITAL, lot=DEFAULT_LOT,
@@ -127,7 +141,11 @@ def portfolio_overview(trades: DataFrame, capital=DEFAULT_CAPITAL, lot=DEFAULT_L
 
     Computed from the bucket summaries alone; trade rows are not joined back.
     """
-    s = bucket_summaries(trades, capital, lot, block)
+    return overview_from_buckets(bucket_summaries(trades, capital, lot, block), capital)
+
+
+def overview_from_buckets(s: DataFrame, capital=DEFAULT_CAPITAL) -> DataFrame:
+    """Portfolio overview from carried bucket summaries (see :func:`carry`)."""
     agg = s.groupBy("portfolio").agg(
         F.sum("_n").cast("bigint").alias("trades"),
         F.sum("_S").cast(MONEY).alias("total_pnl"),
@@ -171,12 +189,20 @@ def daily_summary(trades: DataFrame, capital=DEFAULT_CAPITAL, lot=DEFAULT_LOT) -
 
     The running sum is over day rows of a portfolio (one row per trading day).
     """
-    sized = size_trades(trades, capital, lot)
-    days = sized.groupBy("portfolio", "trade_date").agg(
+    return daily_from_days(day_stats(size_trades(trades, capital, lot)), capital)
+
+
+def day_stats(sized: DataFrame) -> DataFrame:
+    """Per portfolio and day of sized trades: P&L, trades with a unit P&L, distinct assets."""
+    return sized.groupBy("portfolio", "trade_date").agg(
         F.sum("trade_pnl").cast(MONEY).alias("daily_pnl"),
         F.count("unit_pnl").alias("trades_executed"),
         F.count_distinct("asset").alias("assets_traded"),
     )
+
+
+def daily_from_days(days: DataFrame, capital=DEFAULT_CAPITAL) -> DataFrame:
+    """Closing balance and running P&L over the day rows of each portfolio."""
     w = (Window.partitionBy("portfolio").orderBy("trade_date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     days = days.withColumn("cumulative_pnl", F.sum("daily_pnl").over(w).cast(MONEY))
