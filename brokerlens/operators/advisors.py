@@ -218,8 +218,8 @@ def advisor_comparison(ledger: DataFrame, n: int = 10, scored: int = 5) -> DataF
         score("company_profit").alias("profit_score"),
         score("advisor_payout").alias("payout_score"),
         score("average").alias("average_score"),
-        F.when(scored_row, F.least(F.lit(100.0), F.greatest(F.lit(0.0), F.col("margin_pct"))))
-        .alias("margin_score"),
+        F.when(scored_row & F.col("margin_pct").isNotNull(),
+               F.least(F.lit(100.0), F.greatest(F.lit(0.0), F.col("margin_pct")))).alias("margin_score"),
     )
 
 
@@ -439,12 +439,13 @@ def normalized_scores(scorecard: DataFrame, pool: int = 10, keep: int = 5) -> Da
             .where(F.col("rank") <= keep))
 
 
+# The offered scorecard orders: (column, descending); nulls always sort last.
 RANKINGS = {
-    "commission_desc": [F.col("commission").desc_nulls_last()],
-    "commission_asc": [F.col("commission").asc_nulls_last()],
-    "margin_desc": [F.col("margin_pct").desc_nulls_last()],
-    "margin_asc": [F.col("margin_pct").asc_nulls_last()],
-    "transactions_desc": [F.col("transactions").desc_nulls_last()],
+    "commission_desc": ("commission", True),
+    "commission_asc": ("commission", False),
+    "margin_desc": ("margin_pct", True),
+    "margin_asc": ("margin_pct", False),
+    "transactions_desc": ("transactions", True),
 }
 
 
@@ -453,7 +454,9 @@ def ranked_scorecard(scorecard: DataFrame, limit: int = 50, orderings=tuple(RANK
     cols = ["advisor", "commission", "transactions", "avg_transaction", "margin_pct", "company_profit"]
     parts = []
     for name in orderings:
-        order = [*RANKINGS[name], F.col("advisor").asc()]
+        col, desc = RANKINGS[name]
+        primary = F.col(col).desc_nulls_last() if desc else F.col(col).asc_nulls_last()
+        order = [primary, F.col("advisor").asc()]
         top = scorecard.orderBy(*order).limit(limit)
         parts.append(top.select(F.lit(name).alias("ordering"),
                                 F.row_number().over(Window.orderBy(*order)).alias("position"), *cols))

@@ -17,16 +17,22 @@ from brokerlens.operators.equity import DEFAULT_CAPITAL, MONEY
 
 INF = float("inf")
 
-_WIN = F.col("unit_pnl") > 0
-_LOSS = F.col("unit_pnl") < 0
+
+
+def _win() -> Column:
+    return F.col("unit_pnl") > 0
+
+
+def _loss() -> Column:
+    return F.col("unit_pnl") < 0
 
 
 def _gross_win() -> Column:
-    return F.sum(F.when(_WIN, F.col("trade_pnl")))
+    return F.sum(F.when(_win(), F.col("trade_pnl")))
 
 
 def _gross_loss() -> Column:
-    return F.sum(F.when(_LOSS, F.col("trade_pnl")))
+    return F.sum(F.when(_loss(), F.col("trade_pnl")))
 
 
 def _profit_factor(no_loss_value) -> Column:
@@ -39,12 +45,12 @@ def _profit_factor(no_loss_value) -> Column:
 def _win_loss_aggs() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("trades"),
-        F.count_if(_WIN).alias("wins"),
-        F.count_if(_LOSS).alias("losses"),
+        F.count_if(_win()).alias("wins"),
+        F.count_if(_loss()).alias("losses"),
         _gross_win().alias("_gw"),
         _gross_loss().alias("_gl"),
-        F.avg(F.when(_WIN, F.col("trade_pnl").cast("double"))).alias("_mw"),
-        F.avg(F.when(_LOSS, F.col("trade_pnl").cast("double"))).alias("_ml"),
+        F.avg(F.when(_win(), F.col("trade_pnl").cast("double"))).alias("_mw"),
+        F.avg(F.when(_loss(), F.col("trade_pnl").cast("double"))).alias("_ml"),
     ]
 
 
@@ -163,8 +169,8 @@ def asset_month_performance(curve: DataFrame) -> DataFrame:
     return (curve.withColumn("month", F.date_format("trade_date", "yyyy-MM"))
             .groupBy("asset", "month").agg(
                 F.count(F.lit(1)).alias("trades"),
-                F.count_if(_WIN).cast("bigint").alias("wins"),
-                F.count_if(_LOSS).cast("bigint").alias("losses"),
+                F.count_if(_win()).cast("bigint").alias("wins"),
+                F.count_if(_loss()).cast("bigint").alias("losses"),
                 F.sum("trade_pnl").cast(MONEY).alias("total_pnl"),
                 F.count_distinct("portfolio").alias("portfolios"),
             ))

@@ -19,8 +19,8 @@ from brokerlens.sources.backtests import (
     filter_trades,
     kept_lines,
     prepare_trades,
-    write_trades_dataset,
 )
+from brokerlens.sources.datasets import current_rows, loaded_rows, replace_by_key
 
 BACKTEST_TABLE = "backtest_rows"
 CAPITAL = equity.DEFAULT_CAPITAL
@@ -52,13 +52,19 @@ def load_backtest_logs(spark: SparkSession, base_dir: str, output_dir: str | Non
     Rewriting replaces only the portfolios present in the input. Returns the rows written.
     """
     target = f"{job_dir(spark, 'backtests', output_dir)}/trades"
-    cleaned = cleaned_trades(spark, base_dir)
-    write_trades_dataset(cleaned, target)
-    landed = spark.read.parquet(target)
+    raw = raw_lines(spark, base_dir)
+    trades = prepare_trades(raw).repartitionByRange("portfolio", "trade_date", "line_no")
+    load_id = replace_by_key(trades, raw.select(F.col("file_name").alias("portfolio")), target, "portfolio")
+    landed = loaded_rows(spark, target, load_id)
     return landed.select("portfolio", "line_no", "trade_date", "asset", "trigger_price",
                          "unit_pnl", "signal", "Alvo")
 
 
+def trades_dataset(spark: SparkSession, target: str) -> DataFrame:
+    """The current trades kept by :func:`load_backtest_logs` at ``target``."""
+    return current_rows(spark, target, "portfolio")
+
+
 def backtest_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return tr.load_report(raw_lines(spark, base_dir))
 

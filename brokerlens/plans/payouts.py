@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from brokerlens.config import job_dir, read_table
 from brokerlens.operators import distributors as dist
 from brokerlens.sources import workbooks as wb
+from brokerlens.sources.datasets import current_rows, loaded_rows, replace_by_key
 from brokerlens.sources.sinks import write_bundle, write_csv
 
 WORKBOOK_TABLE = "workbook_rows"
@@ -58,13 +59,16 @@ def load_distributor_workbooks(spark: SparkSession, base_dir: str,
     audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("file_name").parquet(f"{root}/sheet_audit")
     _check_accepted(spark.read.parquet(f"{root}/sheet_audit"), wb.MULTI_SHEET.name)
-    ledger = wb.payout_ledger(staged)
-    ledger.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("file_name").parquet(f"{root}/payout_ledger")
-    landed = spark.read.parquet(f"{root}/payout_ledger")
+    load_id = replace_by_key(wb.payout_ledger(staged), staged, f"{root}/payout_ledger", "file_name")
+    landed = loaded_rows(spark, f"{root}/payout_ledger", load_id)
     return landed.select(*[c for c, _, _ in wb.PAYOUT_LAYOUT], "distributor", "file_name", "row_index")
 
 
+def payout_ledger_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """The current payout ledger kept by :func:`load_distributor_workbooks` under ``root``."""
+    return current_rows(spark, f"{root}/payout_ledger", "file_name")
+
+
 def load_profit_workbooks(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the period-and-profit sheets into the profit ledger; write it with its audit."""
     staged = staged_rows(spark, base_dir)

@@ -108,12 +108,3 @@ def filter_trades(trades: DataFrame, months=None, assets=None, keep_null_assets:
         cond = F.col("asset").isin(list(assets))
         out = out.where(cond | F.col("asset").isNull() if keep_null_assets else cond)
     return out
-
-
-def write_trades_dataset(trades: DataFrame, path: str) -> None:
-    """Write trades partitioned by portfolio; rewriting a log replaces only its portfolio."""
-    (trades.repartitionByRange("portfolio", "trade_date", "line_no")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("portfolio")
-        .parquet(path))
