@@ -59,3 +59,34 @@ def job_dir(spark: SparkSession, job: str, output_dir: str | None = None) -> str
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root, unique to this call."""
     return f"{output_root(spark)}/_scratch/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make a Python package importable on the executors (once per session).
+
+    Python tasks unpickle functions by module name, so the package that defines them
+    must be on the executors' path; it is zipped on the driver and added with
+    ``addPyFile``, which copies it to every executor.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    key = (sc.applicationId, package.__name__)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    parent = os.path.dirname(root)
+    target = os.path.join(tempfile.mkdtemp(prefix="pkg-"), f"{package.__name__}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, parent))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)

@@ -15,6 +15,7 @@ cannot be read gives one row with null ``row_index`` and ``cells``.
 
 from __future__ import annotations
 
+import fnmatch
 import io
 import posixpath
 import re
@@ -26,6 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brokerlens.config import ship_package
+
 STAGED_SCHEMA = ("file_name string, sheet_name string, sheet_index int, row_index bigint, "
                  "cells array<string>, read_error string")
 STAGED_COLUMNS = ("file_name", "sheet_name", "sheet_index", "row_index", "cells", "read_error")
@@ -193,16 +196,44 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame(chunk, columns=list(STAGED_COLUMNS))
 
 
+def zero_length_files(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> list[str]:
+    """Names of the empty files under ``folder``, which Spark's file scans skip.
+
+    Lists file metadata only, through the cluster's Hadoop file system.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    files = fs.listFiles(root, True)
+    names = []
+    while files.hasNext():
+        status = files.next()
+        name = status.getPath().getName()
+        if status.getLen() == 0 and fnmatch.fnmatch(name, pattern):
+            names.append(name)
+    return sorted(names)
+
+
 def read_workbook_files(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
     """Staged rows of every workbook under ``folder`` whose name matches ``pattern``.
 
     Files are spread one per task before decoding (the file list is counted first,
-    without reading contents).
+    without reading contents). Empty files, which the scan skips, get their marker
+    row from the listing.
     """
+    import brokerlens
+
+    ship_package(spark, brokerlens)
     listing = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
                .option("recursiveFileLookup", True).load(folder))
     files = listing.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")
     n = max(1, listing.select("path").count())
     spread = files.repartition(n, "file_name")
-    staged = spread.mapInPandas(_decode_batches, STAGED_SCHEMA)
-    return staged.select(*STAGED_COLUMNS)
+    staged = spread.mapInPandas(_decode_batches, STAGED_SCHEMA).select(*STAGED_COLUMNS)
+    empty = [(name, None, None, None, None, EMPTY_FILE) for name in zero_length_files(spark, folder, pattern)]
+    if empty:
+        staged = staged.unionByName(spark.createDataFrame(empty, STAGED_SCHEMA))
+    return staged
