@@ -20,6 +20,7 @@ from brokerlens.functions.amounts import (
     round_money,
     sum0,
 )
+from brokerlens.operators.ranking import ordered_position
 from brokerlens.functions.formatting import (
     format_count,
     format_metric_amount,
@@ -60,9 +61,11 @@ def advisor_scorecard(scope: DataFrame, min_commission=0, min_transactions=0) ->
 
 
 def scorecard_rank(scorecard: DataFrame) -> DataFrame:
-    """The scorecard with ``rank`` 1.. in its order (commission descending, then advisor)."""
-    w = Window.orderBy(F.col("commission").desc(), F.col("advisor").asc())
-    return scorecard.withColumn("rank", F.row_number().over(w))
+    """The scorecard with ``rank`` 1.. in its order (commission descending, then advisor).
+
+    Ranked by a distributed sort, so the number of advisors is not bounded by one task.
+    """
+    return ordered_position(scorecard, [F.col("commission").desc(), F.col("advisor").asc()], "rank")
 
 
 def advisor_kpis(scope: DataFrame) -> DataFrame:
@@ -118,8 +121,11 @@ def category_share(scope: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
     agg = rows.groupBy(*keys).agg(sum0("commission", SUM_TYPE).alias("commission"))
-    w = Window.partitionBy(*by) if by else Window.partitionBy()
-    return agg.withColumn("share_pct", pct(F.col("commission"), F.sum("commission").over(w)))
+    if by:
+        total = F.sum("commission").over(Window.partitionBy(*by))
+    else:
+        total = agg.agg(F.sum("commission")).scalar()
+    return agg.withColumn("share_pct", pct(F.col("commission"), total))
 
 
 def largest_transactions(scope: DataFrame, n: int = 10) -> DataFrame:
@@ -157,8 +163,7 @@ def company_figures(ledger: DataFrame) -> DataFrame:
 def advisor_vs_company(scope: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each advisor's mean, guarded margin, total and rows beside the whole firm's figures.
 
-    The firm's side ignores the period scope. It is one row, so the cross join is a
-    broadcast of a single row.
+    The firm's side ignores the period scope; it is one row, attached as a scalar subquery.
     """
     adv = _named_advisors(scope).groupBy("advisor").agg(
         ratio(F.sum("commission"), F.count("commission")).alias("mean_commission"),
@@ -169,7 +174,10 @@ def advisor_vs_company(scope: DataFrame, ledger: DataFrame) -> DataFrame:
     adv = adv.select("advisor", "mean_commission",
                      guarded_margin_pct("_profit", "commission").alias("margin_pct"),
                      "commission", "transactions")
-    return adv.crossJoin(F.broadcast(company_figures(ledger)))
+    company = company_figures(ledger)
+    firm = company.select(F.struct(*company.columns)).scalar()
+    return adv.withColumn("_firm", firm).select(
+        *adv.columns, *[F.col(f"_firm.{c}").alias(c) for c in company.columns])
 
 
 STATEMENT_COLUMNS = (
@@ -339,14 +347,16 @@ def commission_histogram(scorecard: DataFrame, bins: int = 20) -> DataFrame:
     """
     spark = scorecard.sparkSession
     c = F.col("commission").cast("double")
-    bounds = scorecard.agg(F.min(c).alias("lo"), F.max(c).alias("hi"))
-    bounds = bounds.withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-    raw_bin = F.floor((c - F.col("lo")) / F.col("w")) + 1
-    placed = (scorecard.crossJoin(F.broadcast(bounds))
-              .select(F.when(F.col("w") > 0, F.least(F.lit(bins).cast("bigint"), raw_bin))
+    edges = scorecard.agg(F.min(c).alias("lo"), F.max(c).alias("hi")).select(
+        F.struct("lo", ((F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias("w")))
+    bounds = edges.scalar()
+    raw_bin = F.floor((c - F.col("_b.lo")) / F.col("_b.w")) + 1
+    placed = (scorecard.withColumn("_b", bounds)
+              .select(F.when(F.col("_b.w") > 0, F.least(F.lit(bins).cast("bigint"), raw_bin))
                       .otherwise(F.lit(1)).cast("int").alias("bin")))
     counts = placed.groupBy("bin").agg(F.count(F.lit(1)).alias("advisors"))
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(bounds))
+    grid = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+            .withColumn("_b", bounds).select("bin", F.col("_b.lo").alias("lo"), F.col("_b.w").alias("w")))
     return (grid.join(counts, "bin", "left")
             .select("bin",
                     (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("bin_low"),
@@ -365,11 +375,11 @@ QUADRANTS = {
 
 def performance_quadrants(scorecard: DataFrame) -> DataFrame:
     """Each advisor against the exact median commission and median margin (≥ median is high)."""
-    medians = scorecard.agg(
+    medians = scorecard.agg(F.struct(
         F.median(F.col("commission").cast("double")).alias("median_commission"),
         F.median("margin_pct").alias("median_margin"),
-    )
-    placed = scorecard.crossJoin(F.broadcast(medians)).select(
+    )).scalar()
+    placed = scorecard.withColumn("_m", medians).select("*", "_m.*").select(
         "advisor", "commission", "margin_pct", "median_commission", "median_margin",
         (F.col("commission").cast("double") >= F.col("median_commission")).alias("high_commission"),
         (F.col("margin_pct") >= F.col("median_margin")).alias("high_margin"),
@@ -384,19 +394,20 @@ def performance_quadrants(scorecard: DataFrame) -> DataFrame:
 def scorecard_insights(scorecard: DataFrame) -> DataFrame:
     """Concentration and margin-spread insights over a scorecard, as one row.
 
-    Percentiles interpolate linearly over non-null margins. Two passes: one for the
-    percentiles and means, one for the conditional sums against them.
+    Percentiles interpolate linearly over non-null margins. Two passes over the
+    scorecard: one for the percentiles and means (a scalar subquery), one for the
+    conditional sums against them.
     """
     ranked = scorecard_rank(scorecard)
-    stats = ranked.agg(
+    stats = scorecard.agg(F.struct(
         F.percentile("margin_pct", 0.75).alias("p75"),
         F.percentile("margin_pct", 0.25).alias("margin_p25"),
         F.avg("margin_pct").alias("mean_margin_pct"),
         F.stddev_samp("margin_pct").alias("margin_sd"),
         F.count(F.lit(1)).alias("n"),
         F.avg("avg_transaction").alias("all_avg_tx"),
-    )
-    joined = ranked.crossJoin(F.broadcast(stats))
+    )).scalar()
+    joined = ranked.withColumn("_s", stats).select("*", "_s.*")
     top_n = F.greatest(F.lit(1), F.floor(F.col("n") / 10))
     out = joined.groupBy().agg(
         F.sum("commission").alias("total"),

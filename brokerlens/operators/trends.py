@@ -1,7 +1,8 @@
 """Period trends, seasonality and growth over a prepared commission ledger.
 
-Each starts with one aggregation to period (or period × advisor) grain; the
-ordered windows that follow run over those few rows, not over ledger rows.
+Each starts with one aggregation to period (or period × advisor) grain; positions
+and previous-period values are then taken over those rows with a distributed sort and
+an equi-join, never with a window over ledger rows.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from brokerlens.functions.amounts import change_pct, growth_rate, margin_pct, round_half_even, sum0
 from brokerlens.functions.periods import period_order
 from brokerlens.operators.periods import rows_in_periods, sorted_periods
+from brokerlens.operators.ranking import ordered_position
 
 SUM_TYPE = "decimal(28,2)"
 
@@ -49,9 +51,9 @@ def monthly_trend(ledger: DataFrame) -> DataFrame:
         sum0("advisor_payout", SUM_TYPE).alias("advisor_payout"),
         F.count_distinct("advisor").alias("advisors"),
     )
-    w = Window.orderBy(*period_order())
-    return agg.select("period_key", "period_date", F.row_number().over(w).alias("position"),
-                      "commission", "company_profit", "advisor_payout", "advisors")
+    return ordered_position(agg, period_order()).select(
+        "period_key", "period_date", "position", "commission", "company_profit", "advisor_payout",
+        "advisors")
 
 
 def period_growth(trend: DataFrame) -> DataFrame:
@@ -59,11 +61,13 @@ def period_growth(trend: DataFrame) -> DataFrame:
 
     Gaps in the calendar are not filled; the first row and a previous value of 0 give null.
     """
-    w = Window.orderBy("position")
-    return trend.select(
+    previous = trend.select((F.col("position") + 1).alias("position"),
+                            F.col("commission").alias("_prev_c"), F.col("company_profit").alias("_prev_p"))
+    joined = trend.join(previous, "position", "left")
+    return joined.select(
         "period_key", "period_date", "position", "commission", "company_profit",
-        change_pct("commission", F.lag("commission").over(w)).alias("commission_growth"),
-        change_pct("company_profit", F.lag("company_profit").over(w)).alias("profit_growth"),
+        change_pct("commission", "_prev_c").alias("commission_growth"),
+        change_pct("company_profit", "_prev_p").alias("profit_growth"),
     )
 
 
@@ -124,7 +128,8 @@ def baseline_growth(ledger: DataFrame, baseline=None, periods=None, last: int =
 
     For each comparison key, advisors with rows in the baseline or in that key (full
     outer join); gaps are 0, so leavers score −100 and joiners 0. The key set is at
-    most four rows and is broadcast; the join runs on period × advisor sums.
+    most four rows: it is broadcast into the scan filter, and each baseline sum is
+    repeated once per comparison key; the join runs on period × advisor sums.
     """
     roles = comparison_keys(ledger, baseline, periods, last)
     sums = (rows_in_periods(ledger, roles).where(F.col("advisor").isNotNull())
@@ -135,8 +140,8 @@ def baseline_growth(ledger: DataFrame, baseline=None, periods=None, last: int =
     base = sums.where(F.col("role") == "base").select(
         "advisor", F.col("commission").alias("commission_base"),
         F.col("company_profit").alias("profit_base"))
-    cur_keys = roles.where(F.col("role") == "cur").select("period_key")
-    base_per_key = base.crossJoin(F.broadcast(cur_keys))
+    cur_keys = roles.where(F.col("role") == "cur").agg(F.collect_list("period_key")).scalar()
+    base_per_key = base.select("*", F.explode(cur_keys).alias("period_key"))
     cur = sums.where(F.col("role") == "cur").select(
         "period_key", "advisor", F.col("commission").alias("commission_cur"),
         F.col("company_profit").alias("profit_cur"))

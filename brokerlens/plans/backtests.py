@@ -38,7 +38,8 @@ def cleaned_trades(spark: SparkSession, base_dir: str) -> DataFrame:
 def trades(spark: SparkSession, base_dir: str, months=None, assets=None,
            keep_null_assets: bool = False) -> DataFrame:
     """Kept trades after the month, asset and null-asset filters."""
-    return filter_trades(cleaned_trades(spark, base_dir), months, assets, keep_null_assets)
+    cleaned = prepare_trades(raw_lines(spark, base_dir), drop_null_assets=not keep_null_assets)
+    return filter_trades(cleaned, months, assets, keep_null_assets)
 
 
 def curve(spark: SparkSession, base_dir: str, **filters) -> DataFrame:

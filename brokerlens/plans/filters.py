@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlens.operators.periods import sorted_periods
+from brokerlens.operators.ranking import ordered_position
 from brokerlens.plans.backtests import trades
 from brokerlens.plans.ledger import ledger
 
@@ -13,15 +14,15 @@ from brokerlens.plans.ledger import ledger
 def _by_text(values: DataFrame, domain: str) -> DataFrame:
     """Distinct non-null texts of a one-column frame, numbered in code-point order."""
     distinct = values.toDF("value").where(F.col("value").isNotNull()).distinct()
-    return distinct.select(F.lit(domain).alias("domain"), "value",
-                           F.row_number().over(Window.orderBy("value")).alias("position"))
+    return ordered_position(distinct, [F.col("value").asc()]).select(
+        F.lit(domain).alias("domain"), "value", "position")
 
 
 def filter_domains(ledger_rows: DataFrame, trade_rows: DataFrame) -> DataFrame:
     """One row per domain and value with its ``position`` in the domain.
 
-    Advisors, assets and months are ordered as text; periods follow calendar order.
-    Each numbering window runs over one domain's distinct values only.
+    Advisors, assets and months are ordered as text (numbered by a distributed sort);
+    periods follow calendar order.
     """
     periods = sorted_periods(ledger_rows).select(
         F.lit("period").alias("domain"), F.col("period_key").alias("value"), "position")

@@ -64,7 +64,9 @@ def clean_cells(raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> Dat
 def kept_lines(raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
     """Traded lines with a valid date, fields still text: portfolio, line_no, trade_date, cells."""
     require_columns(raw, BACKTEST_REQUIRED, "backtest log")
-    clean = clean_cells(raw, tokens)
+    # stated on the raw columns too, so the scan can skip lines with no flag or date
+    present = raw.where(F.col("Operou_Dia").isNotNull() & F.col("Loop_Date").isNotNull())
+    clean = clean_cells(present, tokens)
     dated = clean.select(F.col("file_name").alias("portfolio"), "line_no",
                          parse_trade_date("Loop_Date").alias("trade_date"),
                          is_traded("Operou_Dia").alias("_traded"),
@@ -72,12 +74,17 @@ def kept_lines(raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> Data
     return dated.where(F.col("_traded") & F.col("trade_date").isNotNull()).drop("_traded")
 
 
-def prepare_trades(raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
+def prepare_trades(raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS,
+                   drop_null_assets: bool = False) -> DataFrame:
     """The cleaned trades: one row per kept line, repeats kept, amounts typed.
 
     Columns: portfolio, line_no, trade_date, asset, trigger_price, unit_pnl, signal,
-    Alvo. Amounts are decimal when the text is a plain number, else null.
+    Alvo. Amounts are decimal when the text is a plain number, else null. With
+    ``drop_null_assets`` lines without an asset are dropped on the raw column, where
+    the predicate reaches the Parquet scan.
     """
+    if drop_null_assets:
+        raw = raw.where(F.col("Ativo").isNotNull() & ~F.col("Ativo").isin(*tokens))
     kept = kept_lines(raw, tokens)
 
     def optional(name: str):

@@ -69,7 +69,8 @@ def _run(spark: SparkSession, base_dir: str, job: str, summary: str, columns, ou
          max_files_per_trigger, capital) -> DataFrame:
     source = table_path(base_dir, "backtest_rows")
     root = stream_root(spark, job, source, output_dir)
-    trades = filter_trades(prepare_trades(source_stream(spark, source, max_files_per_trigger)))
+    lines = source_stream(spark, source, max_files_per_trigger)
+    trades = filter_trades(prepare_trades(lines, drop_null_assets=True))
     run_until_caught_up(trades, _handle(root, capital, summary), f"{root}/checkpoint")
     result = read_if_exists(spark, f"{root}/result")
     if result is None:
