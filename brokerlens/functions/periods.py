@@ -16,10 +16,8 @@ def parse_period(key: Column | str) -> Column:
     both give 2024-03-01; ``'13_2023'``, ``'03_24'``, ``'03-2024'`` give null.
     """
     k = F.trim(F.col(key) if isinstance(key, str) else key)
-    ok = k.rlike(PERIOD_KEY_PATTERN)
-    month = F.regexp_extract(k, PERIOD_KEY_PATTERN, 1).cast("int")
-    year = F.regexp_extract(k, PERIOD_KEY_PATTERN, 2).cast("int")
-    return F.when(ok, F.make_date(year, month, F.lit(1)))
+    # the pattern admits only real months, so the date parse never sees a bad key
+    return F.when(k.rlike(PERIOD_KEY_PATTERN), F.try_to_date(k, "M_yyyy"))
 
 
 def period_order(date_col: str = "period_date", key_col: str = "period_key") -> list[Column]:

@@ -45,10 +45,7 @@ def is_traded(flag: Column | str) -> Column:
 def parse_trade_date(text: Column | str) -> Column:
     """Date part of ``yyyy-mm-dd[ time]`` text naming a real date, else null."""
     x = _col(text)
-    return F.when(
-        x.rlike(ISO_DATE_PATTERN),
-        F.try_to_date(F.regexp_extract(x, ISO_DATE_PATTERN, 1), "yyyy-MM-dd"),
-    )
+    return F.when(x.rlike(ISO_DATE_PATTERN), F.try_to_date(F.substring(x, 1, 10), "yyyy-MM-dd"))
 
 
 def parse_plain_number(text: Column | str, dtype: str = "decimal(24,6)") -> Column:

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerlens.functions.periods import period_order
-from brokerlens.operators.ranking import ordered_position
 
 
 def sorted_periods(ledger: DataFrame) -> DataFrame:
     """Distinct valid period keys with their date and ``position`` in calendar order.
 
     Padded or single-digit variants of a month stay separate keys sharing a date.
+    Valid keys are bounded by the calendar (a few spellings of each month), so they
+    are numbered with one window over the distinct keys, never over ledger rows.
     """
     keys = (ledger.where(F.col("period_date").isNotNull())
             .groupBy("period_key").agg(F.min("period_date").alias("period_date")))
-    return ordered_position(keys, period_order()).select("period_key", "period_date", "position")
+    w = Window.orderBy(*period_order())
+    return keys.select("period_key", "period_date", F.row_number().over(w).alias("position"))
 
 
 def latest_periods(ledger: DataFrame, n: int = 6) -> DataFrame:

@@ -54,7 +54,7 @@ def load_backtest_logs(spark: SparkSession, base_dir: str, output_dir: str | Non
     """
     target = f"{job_dir(spark, 'backtests', output_dir)}/trades"
     raw = raw_lines(spark, base_dir)
-    trades = prepare_trades(raw).repartitionByRange("portfolio", "trade_date", "line_no")
+    trades = prepare_trades(raw)
     load_id = replace_by_key(trades, raw.select(F.col("file_name").alias("portfolio")), target, "portfolio")
     landed = loaded_rows(spark, target, load_id)
     return landed.select("portfolio", "line_no", "trade_date", "asset", "trigger_price",
@@ -83,7 +83,8 @@ def equity_curve(spark: SparkSession, base_dir: str, months=None, assets=None,
     """Size and value each trade and run each portfolio's balance; write it by portfolio."""
     target = f"{job_dir(spark, 'backtests', output_dir)}/equity_curve"
     run = equity.equity_curve(trades(spark, base_dir, months, assets, keep_null_assets), CAPITAL)
-    run.write.mode("overwrite").partitionBy("portfolio").parquet(target)
+    run.repartitionByRange("portfolio", "trade_date", "line_no").write.mode("overwrite") \
+        .partitionBy("portfolio").parquet(target)
     return spark.read.parquet(target).select(
         "portfolio", "line_no", "trade_date", "asset", "trigger_price", "unit_pnl", "lot",
         "trade_pnl", "cumulative_pnl", "balance")

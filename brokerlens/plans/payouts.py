@@ -15,7 +15,7 @@ from brokerlens.config import job_dir, read_table
 from brokerlens.operators import distributors as dist
 from brokerlens.sources import workbooks as wb
 from brokerlens.sources.datasets import current_rows, loaded_rows, replace_by_key
-from brokerlens.sources.sinks import write_bundle, write_csv
+from brokerlens.sources.sinks import clustered, write_bundle, write_csv
 
 WORKBOOK_TABLE = "workbook_rows"
 
@@ -56,7 +56,7 @@ def load_distributor_workbooks(spark: SparkSession, base_dir: str,
     staged = staged_rows(spark, base_dir)
     root = job_dir(spark, "payouts", output_dir)
     audit = wb.sheet_audit(staged, (wb.MULTI_SHEET,))
-    audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    clustered(audit, ["file_name"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("file_name").parquet(f"{root}/sheet_audit")
     _check_accepted(spark.read.parquet(f"{root}/sheet_audit"), wb.MULTI_SHEET.name)
     load_id = replace_by_key(wb.payout_ledger(staged), staged, f"{root}/payout_ledger", "file_name")

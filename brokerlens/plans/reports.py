@@ -114,8 +114,9 @@ def advisor_statement_report(spark: SparkSession, base_dir: str, output_dir: str
         "Monthly_Performance": adv.advisor_monthly(scope),
         "Executive_Summary": metric_rows(exec_row, labels, ids=("advisor",)),
     }, root, partition_by=("advisor",))
-    write_csv(categories, f"{root}/csv/categories", partition_by=("advisor",))
-    write_csv(kpis, f"{root}/csv/kpis", partition_by=("advisor",))
+    # the CSV exports hold every advisor in one dataset, keyed by the advisor column
+    write_csv(categories, f"{root}/csv/categories")
+    write_csv(kpis, f"{root}/csv/kpis")
     return kpis.select("advisor", "gross_revenue", "commission", "transactions", "advisor_payout",
                        "company_profit", "mean_commission", "margin_pct")
 
@@ -164,8 +165,8 @@ def backtest_report(spark: SparkSession, base_dir: str, output_dir: str | None =
     strategy family).
     """
     root = job_dir(spark, "backtest_report", output_dir)
-    backtest_trades(spark, base_dir).write.mode("overwrite").partitionBy("portfolio") \
-        .parquet(f"{root}/_trades")
+    backtest_trades(spark, base_dir).repartitionByRange("portfolio", "trade_date", "line_no") \
+        .write.mode("overwrite").partitionBy("portfolio").parquet(f"{root}/_trades")
     trades = spark.read.parquet(f"{root}/_trades")
     sized = equity.size_trades(trades, CAPITAL)
     run = equity.curve_with_drawdown(trades, CAPITAL)

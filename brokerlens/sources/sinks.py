@@ -38,7 +38,7 @@ def write_csv(df: DataFrame, path: str, bom: bool = False, partition_by: Sequenc
     """
     keys = list(partition_by)
     data_cols = [c for c in df.columns if c not in keys]
-    out = df
+    out = clustered(df, keys) if keys and not order else df
     if order:
         out = out.repartitionByRange(*[F.col(k) for k in keys], *order).sortWithinPartitions(
             *[F.col(k) for k in keys], *order)
@@ -59,6 +59,17 @@ def write_csv(df: DataFrame, path: str, bom: bool = False, partition_by: Sequenc
     writer.csv(path)
 
 
+def clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows range-partitioned by ``keys`` before a partitioned write.
+
+    Each task then holds a contiguous slice of keys and writes to few folders, instead
+    of every task writing a file into every key's folder. A deterministic hash of the
+    row breaks ties, so a key holding a large share of the rows spans several tasks.
+    """
+    tie = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    return df.repartitionByRange(*[F.col(k) for k in keys], tie)
+
+
 def write_bundle(tables: Mapping[str, DataFrame], path: str, partition_by: Sequence[str] = (),
                  fmt: str = "parquet") -> dict[str, str]:
     """Write each named table under ``path/<name>``; returns the paths written.
@@ -69,7 +80,7 @@ def write_bundle(tables: Mapping[str, DataFrame], path: str, partition_by: Seque
     for name, df in tables.items():
         target = f"{path.rstrip('/')}/{name}"
         keys = [k for k in partition_by if k in df.columns]
-        writer = df.write.mode("overwrite")
+        writer = (clustered(df, keys) if keys else df).write.mode("overwrite")
         if keys:
             writer = writer.partitionBy(*keys)
         if fmt == "csv":

@@ -153,20 +153,23 @@ def accepted_sheets(staged: DataFrame, profile: Profile) -> DataFrame:
     return s.where(ok).select(*SHEET_KEY, "sheet_name", "header")
 
 
-def data_rows(staged: DataFrame, sheet_headers: DataFrame) -> DataFrame:
-    """Data rows (row_index ≥ 1) of the given sheets, each with its sheet's header.
+def data_rows(staged: DataFrame, sheet_headers: DataFrame, names) -> DataFrame:
+    """Data rows (row_index ≥ 1) of the given sheets, with where each of ``names`` sits.
 
-    The header side has one row per sheet; the adaptive planner broadcasts it when
-    it is small and shuffles it beside the rows otherwise.
+    The positions of the wanted columns are found once per sheet, on the header side
+    (one row per sheet), which the adaptive planner broadcasts when it is small; each
+    data row then only indexes its cells (see :func:`cell_at`).
     """
+    at = F.struct(*[F.nullif(F.array_position(F.col("header"), F.lit(n)), F.lit(0)).cast("int")
+                    .alias(f"c{i}") for i, n in enumerate(names)])
+    heads = sheet_headers.withColumn("_at", at).drop("header")
     rows = staged.where(F.col("row_index") >= 1).select(*SHEET_KEY, "row_index", "cells")
-    return rows.join(sheet_headers, list(SHEET_KEY))
+    return rows.join(heads, list(SHEET_KEY))
 
 
-def cell(name: str) -> Column:
-    """Text of the cell under header ``name`` in the row's sheet; null when absent."""
-    pos = F.array_position(F.col("header"), F.lit(name))
-    return F.try_element_at(F.col("cells"), F.nullif(pos, F.lit(0)).cast("int"))
+def cell_at(i: int) -> Column:
+    """Text of the row's cell under the ``i``-th wanted column; null when the sheet lacks it."""
+    return F.try_element_at(F.col("cells"), F.col(f"_at.c{i}"))
 
 
 def payout_ledger(staged: DataFrame) -> DataFrame:
@@ -175,18 +178,18 @@ def payout_ledger(staged: DataFrame) -> DataFrame:
     Text passes unchanged; the amounts are decimal when the cell is a plain number.
     ``distributor`` is the sheet name (a ``Distribuidor`` column is ignored).
     """
-    rows = data_rows(staged, accepted_sheets(staged, MULTI_SHEET))
-    cols = [(parse_plain_number(cell(h), AMOUNT_TYPE) if amount else cell(h)).alias(out)
-            for out, h, amount in PAYOUT_LAYOUT]
+    rows = data_rows(staged, accepted_sheets(staged, MULTI_SHEET), [h for _, h, _ in PAYOUT_LAYOUT])
+    cols = [(parse_plain_number(cell_at(i), AMOUNT_TYPE) if amount else cell_at(i)).alias(out)
+            for i, (out, _, amount) in enumerate(PAYOUT_LAYOUT)]
     return rows.select(*cols, F.col("sheet_name").alias("distributor"), "file_name", "row_index")
 
 
 def profit_ledger(staged: DataFrame) -> DataFrame:
     """Period key and company profit of every data row of sheets accepted as ``profit_only``."""
-    rows = data_rows(staged, accepted_sheets(staged, PROFIT_ONLY))
+    rows = data_rows(staged, accepted_sheets(staged, PROFIT_ONLY), ["Chave", "Lucro_Empresa"])
     return rows.select(
-        cell("Chave").alias("period_key"),
-        parse_plain_number(cell("Lucro_Empresa"), AMOUNT_TYPE).alias("company_profit"),
+        cell_at(0).alias("period_key"),
+        parse_plain_number(cell_at(1), AMOUNT_TYPE).alias("company_profit"),
         F.col("sheet_name").alias("distributor"), "file_name", "row_index")
 
 
@@ -198,13 +201,13 @@ def standardize_wide(staged: DataFrame) -> DataFrame:
     """
     s = sheets(staged.where(F.col("sheet_index") == 0), STANDARD_ALIASES)
     first = s.where(F.col("read_error").isNull()).select(*SHEET_KEY, "header")
-    rows = data_rows(staged.where(F.col("sheet_index") == 0), first)
-    return rows.select(*[cell(c).alias(c) for c in STANDARD_WIDE], "file_name", "row_index")
+    rows = data_rows(staged.where(F.col("sheet_index") == 0), first, STANDARD_WIDE)
+    return rows.select(*[cell_at(i).alias(c) for i, c in enumerate(STANDARD_WIDE)], "file_name", "row_index")
 
 
 def standardize_sheets(staged: DataFrame) -> DataFrame:
     """Every sheet accepted as ``standard_narrow`` in the 15-column layout, tagged by sheet."""
-    rows = data_rows(staged, accepted_sheets(staged, STANDARD_NARROW))
-    cols = [F.col("sheet_name").alias(c) if c == "Distribuidor" else cell(c).alias(c)
-            for c in STANDARD_NARROW_LAYOUT]
+    rows = data_rows(staged, accepted_sheets(staged, STANDARD_NARROW), STANDARD_NARROW_LAYOUT)
+    cols = [F.col("sheet_name").alias(c) if c == "Distribuidor" else cell_at(i).alias(c)
+            for i, c in enumerate(STANDARD_NARROW_LAYOUT)]
     return rows.select(*cols, "file_name", "sheet_index", "row_index")

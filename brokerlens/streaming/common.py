@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from brokerlens.config import ensure_checkpoint_dir, job_dir
+from brokerlens.sources.sinks import clustered
 
 
 def stream_glob(path: str) -> str:
@@ -51,7 +52,7 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 def overwrite_partitions(df: DataFrame, path: str, *keys: str) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for; leave the others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(df, keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys).parquet(path))
 
 
