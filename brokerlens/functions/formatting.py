@@ -53,3 +53,17 @@ def period_label(keys: Column | str, limit: int = 5, sep: str = ", ", more: str
     arr = _col(keys)
     head = F.array_join(F.slice(arr, 1, limit), sep)
     return F.when(F.size(arr) > limit, F.concat(head, F.lit(more))).otherwise(head)
+
+
+def period_join(keys: Column | str, limit: int | None = 3, sep: str = "_", empty: str = "All") -> Column:
+    """The first ``limit`` keys (all when None) joined by ``sep``; ``empty`` when there are none."""
+    arr = _col(keys)
+    part = F.slice(arr, 1, limit) if limit else arr
+    return F.when(F.size(arr) > 0, F.array_join(part, sep)).otherwise(F.lit(empty))
+
+
+def period_span(keys: Column | str, sep: str = " to ") -> Column:
+    """``first to last`` of an ordered key array; the single key when there is one."""
+    arr = _col(keys)
+    first, last = F.try_element_at(arr, F.lit(1)), F.try_element_at(arr, F.lit(-1))
+    return F.when(F.size(arr) > 1, F.concat(first, F.lit(sep), last)).otherwise(first)

@@ -22,11 +22,11 @@ def sorted_periods(ledger: DataFrame) -> DataFrame:
 
 
 def latest_periods(ledger: DataFrame, n: int = 6) -> DataFrame:
-    """The last ``n`` valid period keys (all when fewer): at most ``n`` rows."""
+    """The last ``n`` valid period keys (all when fewer) with their dates: at most ``n`` rows."""
     keys = (ledger.where(F.col("period_date").isNotNull())
             .select("period_key", "period_date").distinct())
     return (keys.orderBy(F.col("period_date").desc(), F.col("period_key").desc())
-            .limit(n).select("period_key"))
+            .limit(n).select("period_key", "period_date"))
 
 
 def rows_in_periods(ledger: DataFrame, keys: DataFrame) -> DataFrame:
@@ -34,8 +34,12 @@ def rows_in_periods(ledger: DataFrame, keys: DataFrame) -> DataFrame:
 
     ``keys`` must be small and bounded (a chosen handful of periods); it is broadcast
     into a semi join so the ledger is filtered where it is scanned, with no shuffle.
+    When both sides carry ``period_date`` the join uses it too, which lets a ledger
+    dataset partitioned by ``period_date`` skip every other partition (dynamic
+    partition pruning); the date is a function of the key, so the rows are the same.
     """
-    return ledger.join(F.broadcast(keys.select("period_key")), "period_key", "left_semi")
+    on = [c for c in ("period_key", "period_date") if c in keys.columns and c in ledger.columns]
+    return ledger.join(F.broadcast(keys.select(*on)), on, "left_semi")
 
 
 def latest_period_rows(ledger: DataFrame, n: int = 6) -> DataFrame:
@@ -52,3 +56,9 @@ def filter_ledger(ledger: DataFrame, periods=None, advisors=None) -> DataFrame:
     if advisors:
         out = out.where(F.col("advisor").isin(list(advisors)))
     return out
+
+
+def preview(df: DataFrame, n: int = 5, order_by=None) -> DataFrame:
+    """The first ``n`` rows in the given order (a top-k, not a sample)."""
+    ordered = df.orderBy(*order_by) if order_by else df
+    return ordered.limit(n)

@@ -170,7 +170,7 @@ def baseline_growth_summary(growth: DataFrame, ledger: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("advisors"),
     )
     order = sorted_periods(ledger).select("period_key", "position")
-    return (agg.join(F.broadcast(order), "period_key", "left")
+    return (agg.join(order, "period_key", "left")
             .select("period_key", "mean_commission_growth", "mean_profit_growth",
                     F.col("advisors_growing").cast("bigint"), "advisors",
                     round_half_even(F.col("advisors_growing") / F.col("advisors") * 100, 1)
@@ -184,7 +184,7 @@ def growth_movers(growth: DataFrame, ledger: DataFrame, n: int = 10) -> DataFram
     Growth is rounded to one decimal after ranking; an advisor may be on both sides.
     """
     order = sorted_periods(ledger).select("period_key", "position")
-    last_key = (growth.select("period_key").distinct().join(F.broadcast(order), "period_key")
+    last_key = (growth.select("period_key").distinct().join(order, "period_key")
                 .orderBy(F.col("position").desc()).limit(1))
     rows = growth.join(F.broadcast(last_key.select("period_key")), "period_key", "left_semi")
     sides = []

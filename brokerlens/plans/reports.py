@@ -41,7 +41,7 @@ def _period_list(keys: DataFrame) -> DataFrame:
 
 def _latest_with_positions(led: DataFrame, n: int = 6) -> DataFrame:
     keys = latest_periods(led, n)
-    return sorted_periods(led).join(F.broadcast(keys), "period_key", "left_semi")
+    return sorted_periods(led).join(F.broadcast(keys.select("period_key")), "period_key", "left_semi")
 
 
 def advisor_scorecard_report(spark: SparkSession, base_dir: str, min_commission=0, min_transactions=0,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from brokerlens.functions import (
@@ -97,3 +96,21 @@ def test_labels(spark):
     assert one_col(spark, ["Supplier#000000037", "short"], truncate_label) == ["Supplier#000000..." , "short"]
     df = spark.createDataFrame([(["a", "b", "c", "d", "e", "f"],), (["a"],)], "k array<string>")
     assert [r[0] for r in df.select(period_label("k")).collect()] == ["a, b, c, d, e...", "a"]
+
+
+def test_period_join_and_span(spark):
+    from brokerlens.functions import period_join, period_span
+    df = spark.createDataFrame([(["01_2024", "02_2024", "03_2024", "04_2024"],), ([],), (["05_2024"],)],
+                               "k array<string>")
+    rows = df.select(period_join("k"), period_join("k", None), period_span("k")).collect()
+    assert [tuple(r) for r in rows] == [
+        ("01_2024_02_2024_03_2024", "01_2024_02_2024_03_2024_04_2024", "01_2024 to 04_2024"),
+        ("All", "All", None),
+        ("05_2024", "05_2024", "05_2024"),
+    ]
+
+
+def test_preview_is_ordered_top_k(spark):
+    from brokerlens.operators.periods import preview
+    df = spark.createDataFrame([(i,) for i in (5, 3, 9, 1)], "x int")
+    assert [r.x for r in preview(df, 2, [F.col("x").desc()]).collect()] == [9, 5]
