@@ -1,20 +1,23 @@
 """Portfolio overview and daily summary kept current as backtest log lines arrive.
 
-Each micro-batch of cleaned trades is landed under (portfolio, month, batch), so a
-replayed batch rewrites only its own folders. A late line with an earlier date
-changes its own day and the running figures of every later day, so for each
-(portfolio, month) the batch touched, the per-bucket and per-day summaries are
-recomputed from all landed trades of that month and replaced. The running balance,
-peak and drawdown are then carried over the summaries (one row per bucket or day),
-never over trade rows. Nothing is dropped for lateness.
+Each micro-batch of cleaned trades is landed under (portfolio, batch), sorted by
+month, so a replayed batch rewrites only its own folders and Parquet statistics let
+a reader skip other months. A late line with an earlier date changes its own day and
+the running figures of every later day, so for each (portfolio, month) the batch
+touched, the per-bucket (or per-day) summaries are recomputed from all landed trades
+of that month; a touched portfolio's summary set — one row per bucket or day — is
+then rewritten. The running balance, peak and drawdown are carried over those
+summaries, never over trade rows. Nothing is dropped for lateness.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlens.config import table_path
+from brokerlens.config import ensure_checkpoint_dir, table_path
 from brokerlens.operators import equity
 from brokerlens.sources.backtests import filter_trades, prepare_trades
 from brokerlens.streaming.common import (
@@ -36,6 +39,15 @@ def _month(c: str = "trade_date") -> F.Column:
     return F.date_format(c, "yyyy-MM").alias("month")
 
 
+def _touched_filter(pairs) -> F.Column:
+    """A scan filter selecting exactly the (portfolio, month) pairs a batch touched."""
+    by_portfolio: dict = {}
+    for portfolio, month in pairs:
+        by_portfolio.setdefault(portfolio, set()).add(month)
+    terms = [(F.col("portfolio") == p) & F.col("month").isin(sorted(ms)) for p, ms in by_portfolio.items()]
+    return reduce(lambda a, b: a | b, terms)
+
+
 def _handle(root: str, capital, summary: str):
     trades_path = f"{root}/trades"
     summary_path = f"{root}/{summary}"
@@ -43,18 +55,34 @@ def _handle(root: str, capital, summary: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        landed = batch.select("*", _month(), F.lit(batch_id).alias("batch_id"))
-        overwrite_partitions(landed, trades_path, "portfolio", "month", "batch_id")
-        touched = spark.read.parquet(trades_path).where(F.col("batch_id") == batch_id) \
-            .select(*MONTH).distinct()
-        month_trades = (spark.read.parquet(trades_path).join(touched, list(MONTH), "left_semi")
-                        .drop("batch_id"))
+        landed = batch.select("*", _month(), F.lit(batch_id).alias("batch_id")).persist()
+        try:
+            ordered = (landed.repartitionByRange("portfolio", "month", "trade_date", "line_no")
+                       .sortWithinPartitions("portfolio", "month", "trade_date", "line_no"))
+            (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("portfolio", "batch_id").parquet(trades_path))
+            # one row per (portfolio, month) the batch holds: a handful per live batch
+            pairs = [(r.portfolio, r.month) for r in landed.select(*MONTH).distinct().collect()]
+        finally:
+            landed.unpersist()
+        if not pairs:
+            return
+        month_trades = spark.read.parquet(trades_path).where(_touched_filter(pairs)).drop("batch_id")
         sized = equity.size_trades(month_trades, capital)
         if summary == "buckets":
-            stats = equity.bucket_stats(equity.bucketed(sized)).withColumn("month", _month())
+            fresh = equity.bucket_stats(equity.bucketed(sized)).withColumn("month", _month())
         else:
-            stats = equity.day_stats(sized).withColumn("month", _month())
-        overwrite_partitions(stats, summary_path, *MONTH)
+            fresh = equity.day_stats(sized).withColumn("month", _month())
+        portfolios = sorted({p for p, _ in pairs})
+        old = read_if_exists(spark, summary_path)
+        if old is not None:
+            kept = (old.where(F.col("portfolio").isin(portfolios))
+                    .join(spark.createDataFrame(pairs, "portfolio string, month string"), list(MONTH), "left_anti"))
+            fresh = kept.unionByName(fresh)
+            # the new summary set replaces partitions it was partly read from
+            ensure_checkpoint_dir(spark)
+            fresh = fresh.checkpoint()
+        overwrite_partitions(fresh, summary_path, "portfolio")
         every = spark.read.parquet(summary_path).drop("month")
         if summary == "buckets":
             result = equity.overview_from_buckets(equity.carry(every), capital)

@@ -61,7 +61,7 @@ def _merge_batch(root: str):
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        updates = updates.select(_part(), *updates.columns)
+        updates = updates.select(_part(), *updates.columns).persist()
         parts = updates.select("_part").distinct()
         old = read_if_exists(spark, pairs_path)
         if old is None:
@@ -73,6 +73,7 @@ def _merge_batch(root: str):
             merged = old.join(updates, same, "left_anti").unionByName(updates)
         # the merge reads partitions it is about to replace: cut the lineage first
         merged = merged.checkpoint()
+        updates.unpersist()
         overwrite_partitions(merged, pairs_path, "_part")
         touched = spark.read.parquet(pairs_path).join(F.broadcast(parts), "_part", "left_semi")
         overwrite_partitions(period_rows(touched), result_path, "_part")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from brokerlens.config import table_path
 from brokerlens.sources import workbooks as wb
+from brokerlens.sources.datasets import current_rows, replace_by_key
 from brokerlens.streaming.common import (
     overwrite_partitions,
     read_if_exists,
@@ -43,9 +44,14 @@ def _handle(root: str):
         overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), staged_path,
                              "file_name", "batch_id")
         staged = spark.read.parquet(staged_path)
-        files = staged.where(F.col("batch_id") == batch_id).select("file_name").distinct()
-        current = latest_rows(staged.join(files, "file_name", "left_semi"))
-        overwrite_partitions(wb.payout_ledger(current), ledger_path, "file_name")
+        # the files this batch touched: partition values, so the scan lists only their folders
+        files = [r.file_name for r in
+                 staged.where(F.col("batch_id") == batch_id).select("file_name").distinct().collect()]
+        if not files:
+            return
+        current = latest_rows(staged.where(F.col("file_name").isin(files)))
+        # per-file manifest: a file whose new rows yield no payout rows drops its old ones
+        replace_by_key(wb.payout_ledger(current), current.select("file_name"), ledger_path, "file_name")
         overwrite_partitions(wb.sheet_audit(current, (wb.MULTI_SHEET,)), audit_path, "file_name")
 
     return handle
@@ -58,10 +64,9 @@ def stream_distributor_workbooks(spark: SparkSession, base_dir: str, output_dir:
     root = stream_root(spark, "stream_distributor_workbooks", source, output_dir)
     run_until_caught_up(source_stream(spark, source, max_files_per_trigger), _handle(root),
                         f"{root}/checkpoint")
-    ledger = read_if_exists(spark, f"{root}/payout_ledger")
-    if ledger is None:
+    if read_if_exists(spark, f"{root}/payout_ledger/manifest") is None:
         raise RuntimeError("stream_distributor_workbooks: no rows have arrived yet")
-    return ledger.select(*LEDGER_COLUMNS)
+    return current_rows(spark, f"{root}/payout_ledger", "file_name").select(*LEDGER_COLUMNS)
 
 
 def streamed_audit(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
