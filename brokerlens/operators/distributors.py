@@ -170,3 +170,29 @@ def profit_by_period(profit: DataFrame) -> DataFrame:
         F.when(F.col("_gp") == 0, F.col("period_key")).otherwise(F.col("distributor")).alias("key"),
         round_money("_p", 2).alias("profit"))
     return out.where(F.col("key").isNotNull())
+
+
+def payout_by_period(ledger: DataFrame) -> DataFrame:
+    """Advisor payout and rows per period key of the payout ledger, in calendar order.
+
+    Keys that are not valid months keep their text and sort last.
+    """
+    from brokerlens.functions.periods import parse_period, period_order
+
+    agg = ledger.where(F.col("period_key").isNotNull()).groupBy("period_key").agg(
+        sum0("advisor_payout", MONEY).alias("advisor_payout"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    return (agg.select("period_key", parse_period("period_key").alias("period_date"), "advisor_payout", "rows")
+            .orderBy(*period_order()))
+
+
+def top_payout_advisors(ledger: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` named advisors with the highest payout, ties by advisor; rank 1..n."""
+    from pyspark.sql import Window
+
+    per = (ledger.where(F.col("advisor").isNotNull()).groupBy("advisor")
+           .agg(sum0("advisor_payout", MONEY).alias("advisor_payout")))
+    order = [F.col("advisor_payout").desc(), F.col("advisor").asc()]
+    top = per.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "advisor", "advisor_payout")

@@ -153,6 +153,14 @@ def profit_by_period(spark: SparkSession, base_dir: str, periods=None) -> DataFr
     return dist.profit_by_period(profit_rows(spark, base_dir, periods)).orderBy("grouping", "key")
 
 
+def payout_by_period(spark: SparkSession, base_dir: str, periods=None) -> DataFrame:
+    return dist.payout_by_period(payout_rows(spark, base_dir, periods))
+
+
+def top_payout_advisors(spark: SparkSession, base_dir: str, periods=None, n: int = 10) -> DataFrame:
+    return dist.top_payout_advisors(payout_rows(spark, base_dir, periods), n)
+
+
 PAYOUT_STATEMENT_COLUMNS = ("advisor", "period_key", "account", "client", "asset", "category",
                             "revenue_type", "commission", "advisor_payout", "distributor")
 

@@ -257,3 +257,19 @@ FROM profit WHERE period_key IS NOT NULL GROUP BY period_key ORDER BY period_key
 
 PAYOUT_SUMMARY_REPORT_SQL = ADVISOR_DISTRIBUTOR_PIVOT_SQL
 PAYOUT_STATEMENT_REPORT_SQL = DISTRIBUTOR_GRAND_TOTAL_SQL
+
+PERIOD_DATE = ("CASE WHEN regexp_matches(trim(period_key), '^(0?[1-9]|1[0-2])_[0-9]{4}$') "
+               "THEN make_date(CAST(split_part(trim(period_key), '_', 2) AS INTEGER), "
+               "CAST(split_part(trim(period_key), '_', 1) AS INTEGER), 1) END")
+
+PAYOUT_BY_PERIOD_SQL = PAYOUT_LEDGER + f"""
+SELECT period_key, {PERIOD_DATE} AS period_date, {_sum('advisor_payout')}, COUNT(*) AS rows
+FROM payout WHERE period_key IS NOT NULL GROUP BY period_key
+ORDER BY period_date NULLS LAST, period_key
+"""
+
+TOP_PAYOUT_ADVISORS_SQL = PAYOUT_LEDGER + f""",
+per AS (SELECT advisor, {_sum('advisor_payout')} FROM payout WHERE advisor IS NOT NULL GROUP BY advisor)
+SELECT CAST(row_number() OVER (ORDER BY advisor_payout DESC, advisor) AS INTEGER) AS rank, advisor, advisor_payout
+FROM per ORDER BY advisor_payout DESC, advisor LIMIT 10
+"""

@@ -34,3 +34,29 @@ def test_equity_window_is_partitioned_by_bucket(spark):
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("portfolio" in w for w in windows)
     assert "_blk" in plan
+
+
+def _windows_without_partition(plan: str) -> list[str]:
+    """Window operators with no partition key, which gather every row into one task.
+
+    The offsets window of the distributed ranking (ordered by ``_part``, one row per
+    shuffle partition) is the one allowed exception.
+    """
+    out = []
+    for line in plan.splitlines():
+        if "Window [" not in line:
+            continue
+        for spec in line.split("windowspecdefinition(")[1:]:
+            first = spec.split(",", 1)[0]
+            if (" ASC" in first or " DESC" in first or first.startswith("specifiedwindowframe")) \
+                    and not first.startswith("_part"):
+                out.append(line.strip())
+    return out
+
+
+def test_no_unpartitioned_window_over_trades_or_ledger_rows(spark):
+    base = data_dir("sf0.001")
+    for df in (backtests.drawdown(spark, base), backtests.daily_summary(spark, base),
+               backtests.monthly_returns(spark, base), ledger.largest_transactions(spark, base),
+               ledger.advisor_period_growth(spark, base), ledger.advisor_scorecard(spark, base)):
+        assert not _windows_without_partition(plan_text(df))

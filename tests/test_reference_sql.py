@@ -95,6 +95,8 @@ JOBS = {
     "payout_summary_report": (payouts.payout_summary_report, payouts_sql.PAYOUT_SUMMARY_REPORT_SQL),
     "payout_statement_report": (payouts.payout_statement_report, payouts_sql.PAYOUT_STATEMENT_REPORT_SQL),
     "profit_report": (payouts.profit_report, payouts_sql.PROFIT_REPORT_SQL),
+    "payout_by_period": (payouts.payout_by_period, payouts_sql.PAYOUT_BY_PERIOD_SQL),
+    "top_payout_advisors": (payouts.top_payout_advisors, payouts_sql.TOP_PAYOUT_ADVISORS_SQL),
     "stream_ledger_trend": (ledger_trend.stream_ledger_trend, ledger_sql.STREAM_LEDGER_TREND_SQL),
     "stream_distributor_workbooks": (stream_wb.stream_distributor_workbooks,
                                      payouts_sql.STREAM_DISTRIBUTOR_WORKBOOKS_SQL),
