@@ -33,6 +33,11 @@ def source_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(stream_glob(path))
 
 
+# Bumped whenever the folders an incremental job keeps change shape, so that a
+# checkpoint written for another layout is never resumed against this one.
+LAYOUT_VERSION = 3
+
+
 def stream_root(spark: SparkSession, job: str, source: str, output_dir: str | None = None) -> str:
     """Output and checkpoint folder of an incremental job over one source.
 
@@ -40,7 +45,7 @@ def stream_root(spark: SparkSession, job: str, source: str, output_dir: str | No
     consumed, so it must never be shared between different inputs.
     """
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{job_dir(spark, job, output_dir)}/{tag}"
+    return f"{job_dir(spark, job, output_dir)}/{tag}-v{LAYOUT_VERSION}"
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a reference result as multisets of rows."""
+"""Compare a Spark result with the rows its SQL statement gives, as multisets of rows."""
 
 from __future__ import annotations
 
@@ -63,10 +63,10 @@ def diff_rows(spark_rows, ref_rows, limit: int = 5) -> list[str]:
     a, b = normalize(spark_rows), normalize(ref_rows)
     problems = []
     if len(a) != len(b):
-        problems.append(f"row counts differ: spark {len(a)} vs reference {len(b)}")
+        problems.append(f"row counts differ: spark {len(a)} vs expected {len(b)}")
     for x, y in zip(a, b):
         if len(x) != len(y) or not all(_close(p, q) for p, q in zip(x, y)):
-            problems.append(f"spark {x}\n  ref {y}")
+            problems.append(f"spark {x}\n  sql {y}")
             if len(problems) >= limit:
                 break
     return problems
