@@ -29,7 +29,7 @@ def approx_scorecard_quantiles(scorecard: DataFrame, accuracy: int = 10000) -> D
     )
 
 
-def approx_period_reach(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_period_reach(ledger: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Exact rows and approximate distinct advisors, clients and accounts per period key."""
     return (ledger.where(F.col("period_key").isNotNull()).groupBy("period_key").agg(
         F.count(F.lit(1)).alias("rows"),
