@@ -37,3 +37,18 @@ def conform_schema(df: DataFrame, layout: Sequence[tuple[str, str]]) -> DataFram
         for name, dtype in layout
     ]
     return df.select(*cols)
+
+
+def normalize_headers(df: DataFrame, aliases: dict | None = None) -> DataFrame:
+    """Column names with surrounding spaces removed and aliases renamed.
+
+    Names are compared exactly (case- and accent-sensitive); two columns that end up
+    with the same name are an error rather than a silent overwrite.
+    """
+    names = [(aliases or {}).get(c.strip(" "), c.strip(" ")) for c in df.columns]
+    seen = set()
+    for n in names:
+        if n in seen:
+            raise ValueError(f"two columns are named {n!r} after trimming and aliasing")
+        seen.add(n)
+    return df.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(df.columns, names)])

@@ -114,3 +114,23 @@ def test_preview_is_ordered_top_k(spark):
     from brokerlens.operators.periods import preview
     df = spark.createDataFrame([(i,) for i in (5, 3, 9, 1)], "x int")
     assert [r.x for r in preview(df, 2, [F.col("x").desc()]).collect()] == [9, 5]
+
+
+def test_normalize_headers(spark):
+    from brokerlens.sources.schema import MissingColumnsError, conform_schema, normalize_headers, require_columns
+    df = spark.createDataFrame([("a", "1")], "` Chave ` string, `Valor Liquido` string")
+    out = normalize_headers(df, {"Valor Liquido": "VALOR_LIQUIDO_IR"})
+    assert out.columns == ["Chave", "VALOR_LIQUIDO_IR"]
+    both = spark.createDataFrame([("a", "b")], "`Chave ` string, `Chave` string")
+    try:
+        normalize_headers(both)
+        raise AssertionError("duplicate names must be rejected")
+    except ValueError:
+        pass
+    conformed = conform_schema(out, [("Chave", "string"), ("Comissao", "double")])
+    assert conformed.columns == ["Chave", "Comissao"] and conformed.first().Comissao is None
+    try:
+        require_columns(out, ["Chave", "AssessorReal"], "sheet")
+        raise AssertionError("missing columns must be named")
+    except MissingColumnsError as err:
+        assert err.missing == ["AssessorReal"]
