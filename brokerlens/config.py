@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.brokerlens.output.dir"
@@ -56,11 +54,6 @@ def job_dir(spark: SparkSession, job: str, output_dir: str | None = None) -> str
     return f"{output_root(spark, output_dir)}/{job}"
 
 
-def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the shared root, unique to this call."""
-    return f"{output_root(spark)}/_scratch/{label}-{uuid.uuid4().hex[:12]}"
-
-
 _SHIPPED: set = set()
 
 

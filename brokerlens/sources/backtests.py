@@ -21,6 +21,7 @@ from brokerlens.functions.trading import (
 from brokerlens.sources.schema import require_columns
 
 BACKTEST_REQUIRED = ("Loop_Date", "Operou_Dia", "Ativo", "Gatilho_Dia", "PNL")
+# Optional log columns: the signal text and the target price (passed through).
 BACKTEST_OPTIONAL = ("Rastreador", "Alvo")
 AMOUNT_TYPE = "decimal(24,6)"
 
@@ -87,16 +88,15 @@ def prepare_trades(raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS,
         raw = raw.where(F.col("Ativo").isNotNull() & ~F.col("Ativo").isin(*tokens))
     kept = kept_lines(raw, tokens)
 
-    def optional(name: str):
-        return F.col(name) if name in kept.columns else F.lit(None).cast("string")
-
+    signal, target = (F.col(c) if c in kept.columns else F.lit(None).cast("string")
+                      for c in BACKTEST_OPTIONAL)
     return kept.select(
         "portfolio", "line_no", "trade_date",
         F.col("Ativo").alias("asset"),
         parse_plain_number("Gatilho_Dia", AMOUNT_TYPE).alias("trigger_price"),
         parse_plain_number("PNL", AMOUNT_TYPE).alias("unit_pnl"),
-        optional("Rastreador").alias("signal"),
-        optional("Alvo").alias("Alvo"),
+        signal.alias("signal"),
+        target.alias("Alvo"),
     )
 
 

@@ -131,3 +131,32 @@ def test_seasonal_ties_go_to_the_earliest_month(spark, scratch):
     folder = write_tables(spark, os.path.join(scratch, "golden_seasonal"), ledger=rows)
     s = trends.seasonal_insights(trends.seasonal_profile(ledger.ledger(spark, folder))).first()
     assert (s.best_month, s.worst_month) == ("January", "March")
+
+
+def test_ledger_filters_and_calendar_parts(spark, ledger_dir):
+    from pyspark.sql import functions as F
+
+    from brokerlens.functions import calendar_parts
+    from brokerlens.operators.periods import filter_ledger
+    from brokerlens.sources.ledger import read_ledger
+    led = read_ledger(spark, f"{ledger_dir}/commission_ledger.parquet")
+    assert filter_ledger(led).count() == 8 and filter_ledger(led, [], []).count() == 8
+    assert filter_ledger(led, periods=["01_2024"], advisors=["A"]).count() == 2
+    parts = led.where(F.col("line_id") == 3).select(
+        *[v.alias(k) for k, v in calendar_parts("period_date").items()]).first()
+    assert (parts.year, parts.month, parts.month_name, parts.year_month, parts.day_text) == \
+        (2024, 1, "January", "2024-01", "2024-01-01")
+
+
+def test_csv_logs_feed_the_trade_jobs(spark, scratch):
+    from brokerlens.operators.equity import portfolio_overview
+    from brokerlens.sources.backtests import filter_trades, prepare_trades, read_backtest_csv
+    folder = os.path.join(scratch, "golden_csv")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "golden.csv"), "w", encoding="utf-8") as fh:
+        fh.write("Loop_Date,Operou_Dia,Ativo,Gatilho_Dia,PNL,Rastreador\n")
+        for _, d, f, a, g, p, s in TRADES_GOLDEN:
+            fh.write(",".join(x if x is not None else "" for x in (d, f, a, g, p, s)) + "\n")
+    trades = filter_trades(prepare_trades(read_backtest_csv(spark, folder)))
+    o = portfolio_overview(trades).first()
+    assert (o.portfolio, o.trades, float(o.max_drawdown)) == ("golden.csv", 5, -300)
