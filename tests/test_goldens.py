@@ -160,3 +160,12 @@ def test_csv_logs_feed_the_trade_jobs(spark, scratch):
     trades = filter_trades(prepare_trades(read_backtest_csv(spark, folder)))
     o = portfolio_overview(trades).first()
     assert (o.portfolio, o.trades, float(o.max_drawdown)) == ("golden.csv", 5, -300)
+
+
+def test_command_line_runner(spark, ledger_dir, scratch, capsys):
+    from brokerlens.__main__ import jobs, main
+    names = jobs()
+    assert {"advisor_scorecard", "portfolio_overview", "stream_ledger_trend", "sheet_audit"} <= set(names)
+    out = os.path.join(scratch, "cli_scorecard")
+    main(["advisor_scorecard", ledger_dir, "--output", out])
+    assert spark.read.parquet(out).count() == 4

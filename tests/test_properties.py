@@ -92,3 +92,21 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = sorted(tuple(r) for r in advisors.advisor_scorecard(led).collect())
     b = sorted(tuple(r) for r in advisors.advisor_scorecard(led.repartition(13, "line_id")).collect())
     assert a == b
+
+
+def test_pivot_cells_add_up_to_their_margins(spark):
+    from brokerlens.plans import payouts
+    base = data_dir("sf0.001")
+    cells = payouts.advisor_distributor_pivot(spark, base).collect()
+    inner = [c for c in cells if not c.is_total_row and not c.is_total_column]
+    row_totals = {c.advisor: float(c.payout) for c in cells if not c.is_total_row and c.is_total_column}
+    sums = {}
+    for c in inner:
+        sums.setdefault(c.advisor, []).append(float(c.payout))
+    for advisor, values in sums.items():
+        # cells are rounded after summing, so they may miss the total by half a cent each
+        assert abs(sum(values) - row_totals[advisor]) <= 0.005 * len(values) + 1e-9
+    grand = [float(c.payout) for c in cells if c.is_total_row and c.is_total_column]
+    assert len(grand) == 1 and abs(sum(row_totals.values()) - grand[0]) <= 0.005 * len(row_totals) + 1e-9
+    distributors = {c.distributor for c in inner}
+    assert all(len(v) == len(distributors) for v in sums.values())
