@@ -34,20 +34,35 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable, pointing it at the session's shared folder."""
+    """Make ``DataFrame.checkpoint()`` usable: the session's shared folder, set only when unset."""
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
+        try:
+            root = checkpoint_root(spark)
+        except RuntimeError:
+            root = output_root(spark)
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd")
     return spark.sparkContext.getCheckpointDir()
 
 
 def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
-    """Root folder for job outputs: the argument, the session setting, or the shared folder."""
+    """Root folder for job outputs.
+
+    In order: the argument, the session setting ``spark.brokerlens.output.dir``, the
+    shared checkpoint folder, and the session's warehouse folder (shared storage on a
+    cluster, like the checkpoint folder).
+    """
     if output_dir:
         return output_dir.rstrip("/")
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return f"{checkpoint_root(spark)}/brokerlens"
+    try:
+        return f"{checkpoint_root(spark)}/brokerlens"
+    except RuntimeError:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise
+        return f"{warehouse.rstrip('/')}/brokerlens"
 
 
 def job_dir(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
