@@ -71,13 +71,17 @@ def clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def write_bundle(tables: Mapping[str, DataFrame], path: str, partition_by: Sequence[str] = (),
-                 fmt: str = "parquet") -> dict[str, str]:
+                 fmt: str = "parquet", parallel: int = 4) -> dict[str, str]:
     """Write each named table under ``path/<name>``; returns the paths written.
 
-    Tables lacking a ``partition_by`` column (run metadata) are written whole.
+    Tables lacking a ``partition_by`` column (run metadata) are written whole. The
+    tables are independent, so up to ``parallel`` of them are written as concurrent
+    Spark jobs; a failed write fails the bundle.
     """
-    written = {}
-    for name, df in tables.items():
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write_one(item):
+        name, df = item
         target = f"{path.rstrip('/')}/{name}"
         keys = [k for k in partition_by if k in df.columns]
         writer = (clustered(df, keys) if keys else df).write.mode("overwrite")
@@ -87,5 +91,7 @@ def write_bundle(tables: Mapping[str, DataFrame], path: str, partition_by: Seque
             writer.option("header", True).option("escape", '"').csv(target)
         else:
             writer.parquet(target)
-        written[name] = target
-    return written
+        return name, target
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return dict(pool.map(write_one, tables.items()))
