@@ -15,7 +15,7 @@ from brokerlens.config import job_dir, read_table
 from brokerlens.operators import distributors as dist
 from brokerlens.sources import workbooks as wb
 from brokerlens.sources.datasets import current_rows, loaded_rows, replace_by_key
-from brokerlens.sources.sinks import clustered, write_bundle, write_csv
+from brokerlens.sources.sinks import clustered, run_concurrently, write_bundle, write_csv
 
 WORKBOOK_TABLE = "workbook_rows"
 
@@ -173,8 +173,8 @@ def payout_summary_report(spark: SparkSession, base_dir: str, periods=None,
     rows.write.mode("overwrite").parquet(f"{root}/Raw_Data")
     raw = spark.read.parquet(f"{root}/Raw_Data")
     pivot = dist.advisor_distributor_pivot(raw)
-    pivot.write.mode("overwrite").parquet(f"{root}/Summary_Table")
-    write_csv(raw, f"{root}/Raw_Data_csv")
+    run_concurrently(lambda: pivot.write.mode("overwrite").parquet(f"{root}/Summary_Table"),
+                     lambda: write_csv(raw, f"{root}/Raw_Data_csv"))
     return spark.read.parquet(f"{root}/Summary_Table")
 
 

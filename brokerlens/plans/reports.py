@@ -20,7 +20,7 @@ from brokerlens.functions.trading import strategy_family, trade_direction
 from brokerlens.plans.backtests import CAPITAL
 from brokerlens.plans.backtests import trades as backtest_trades
 from brokerlens.plans.ledger import ledger
-from brokerlens.sources.sinks import write_bundle, write_csv
+from brokerlens.sources.sinks import run_concurrently, write_bundle, write_csv
 
 ANALYSIS_TYPES = ("trend", "seasonal", "growth")
 
@@ -73,13 +73,15 @@ def advisor_scorecard_report(spark: SparkSession, base_dir: str, min_commission=
               "mean_commission": "Mean Commission", "total_profit": "Total Profit",
               "mean_margin_pct": "Mean Margin %", "total_transactions": "Total Transactions",
               "mean_transactions": "Mean Transactions"}
-    write_bundle({
-        "Top_Performers": ranked.where(F.col("rank") <= 15),
-        "Analysis_Metadata": metric_rows(meta, labels),
-    }, root)
-    write_csv(ranked, f"{root}/csv/summary")
-    write_csv(ranked.where(F.col("rank") <= 20), f"{root}/csv/top_20")
-    write_csv(overview, f"{root}/csv/overview")
+    run_concurrently(
+        lambda: write_bundle({
+            "Top_Performers": ranked.where(F.col("rank") <= 15),
+            "Analysis_Metadata": metric_rows(meta, labels),
+        }, root),
+        lambda: write_csv(ranked, f"{root}/csv/summary"),
+        lambda: write_csv(ranked.where(F.col("rank") <= 20), f"{root}/csv/top_20"),
+        lambda: write_csv(overview, f"{root}/csv/overview"),
+    )
     return ranked.select("advisor", "gross_revenue", "commission", "withheld_tax", "advisor_payout",
                          "company_profit", "transactions", "avg_transaction", "margin_pct", "rank")
 
@@ -108,15 +110,17 @@ def advisor_statement_report(spark: SparkSession, base_dir: str, output_dir: str
               "company_profit": "Company Profit", "mean_commission": "Average Transaction",
               "margin_pct": "Margin %", "periods_used": "Periods"}
     categories = adv.advisor_categories(scope)
-    write_bundle({
-        "Transactions": adv.statement_rows(scope),
-        "Category_Summary": categories,
-        "Monthly_Performance": adv.advisor_monthly(scope),
-        "Executive_Summary": metric_rows(exec_row, labels, ids=("advisor",)),
-    }, root, partition_by=("advisor",))
-    # the CSV exports hold every advisor in one dataset, keyed by the advisor column
-    write_csv(categories, f"{root}/csv/categories")
-    write_csv(kpis, f"{root}/csv/kpis")
+    run_concurrently(
+        lambda: write_bundle({
+            "Transactions": adv.statement_rows(scope),
+            "Category_Summary": categories,
+            "Monthly_Performance": adv.advisor_monthly(scope),
+            "Executive_Summary": metric_rows(exec_row, labels, ids=("advisor",)),
+        }, root, partition_by=("advisor",)),
+        # the CSV exports hold every advisor in one dataset, keyed by the advisor column
+        lambda: write_csv(categories, f"{root}/csv/categories"),
+        lambda: write_csv(kpis, f"{root}/csv/kpis"),
+    )
     return kpis.select("advisor", "gross_revenue", "commission", "transactions", "advisor_payout",
                        "company_profit", "mean_commission", "margin_pct")
 

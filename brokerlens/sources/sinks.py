@@ -95,3 +95,12 @@ def write_bundle(tables: Mapping[str, DataFrame], path: str, partition_by: Seque
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         return dict(pool.map(write_one, tables.items()))
+
+
+def run_concurrently(*writes, parallel: int = 4) -> None:
+    """Run independent write actions (callables) as concurrent Spark jobs; re-raise failures."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
