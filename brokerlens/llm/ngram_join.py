@@ -126,8 +126,9 @@ def _verified(pairs: DataFrame, rows: DataFrame, folder: str, width: int, percen
 
 def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                           width: int = 5, percent: int = 80) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_shingles (size of its set of ``width``-word shingles) and
-    component_id, the smallest doc_id that it reaches over links, itself included.
+    """Per row of ``docs``: doc_id, n_shingles (size of its set of ``width``-word shingles),
+    component_id, the smallest doc_id that it reaches over links, itself included, text_key
+    (xxhash64 of its text), and class_id, which documents share that reach each other.
 
     Two documents link when 100 * intersection >= ``percent`` * union. The result is exact but for
     clashes of 64-bit hashes. A null or blank text has an empty set and links with nothing. Rows
@@ -177,11 +178,25 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_colum
     smallest = (profiles.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
                 .join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
     classes = smallest.groupBy("root").agg(F.min("first").alias("component_id"), F.sum("copies").alias("rows")).where("rows > 1")
-    classes = stored(smallest.join(classes, "root").select("set_id", "component_id"), f"{folder}/classes")
-    return (profiles.select("doc_id", F.col("n").alias("n_shingles"), "set_id").join(classes, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    classes = stored(smallest.join(classes, "root").select("set_id", "root", "component_id"), f"{folder}/classes")
+    return (profiles.select("doc_id", "n", "set_id", "text_key").join(classes, "set_id", "left")
+            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"),
+                    "text_key", F.coalesce("root", "set_id").alias("class_id")))
+
+
+def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with one row of each class of near duplicates, that with the smallest id.
+
+    Documents without words are no duplicates of each other; of rows with the same id and text one stays.
+    """
+    found = similarity_components(docs, id_column, text_column)
+    first = found.where("n_shingles > 0").groupBy("class_id").agg(F.min(F.struct("doc_id", "text_key")).alias("row")).select("row.*")
+    kept = first.unionByName(found.where("n_shingles = 0").select("doc_id", "text_key").distinct()).toDF("_kept_id", "_kept_key")
+    rows = docs.withColumns({"_row_id": F.col(id_column).cast("long"), "_row_key": F.xxhash64(text_or_empty(text_column))})
+    match = F.col("_row_id").eqNullSafe(F.col("_kept_id")) & (F.col("_row_key") == F.col("_kept_key"))
+    return rows.join(kept, match, "left_semi").dropDuplicates(["_row_id", "_row_key"]).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def document_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate classes of all documents: five-word shingles, similarity 0.8 or more."""
-    return similarity_components(read_table(spark, base_dir, "documents"))
+    return similarity_components(read_table(spark, base_dir, "documents")).select("doc_id", "n_shingles", "component_id")

@@ -78,6 +78,18 @@ def scan_versions(versions: DataFrame, ledger: str, text_column: str = "text") -
             .select(*kept, F.col("_address").alias("blob"), F.coalesce("_spans", F.array().cast(SPANS)).alias("spans")))
 
 
+def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
+    """``text`` with ``mark`` in place of each span; overlapping spans get one."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(state: Column, span: Column) -> Column:
+        gap = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(mark))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(span["start"] >= state["at"], gap).otherwise(state["out"]).alias("out"))
+
+    end = lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, end)).otherwise(text)
+
+
 def written(spans: Column) -> Column:
     """Spans as kind:start:end, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
