@@ -17,10 +17,10 @@ The store is a folder of Parquet files, one row per shard:
 
 from __future__ import annotations
 
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,7 @@ SHARD_IDS = 2**20
 #: A pair is replaced if it occurs this often; rounds end when one shortens a shard by less than 2 %.
 LEAST_USES = 24
 MOST_WORDS = 1_000_000
+MARKS = string.punctuation
 SCHEMA = ("part int, shard int, doc_ids array<long>, lengths array<long>, n_ids long, base long, "
           "rules binary, rule_lengths binary, symbols binary")
 
@@ -48,44 +49,35 @@ def _is_latin(word: str) -> bool:
     return word.isascii() or max(word) < "\u0130"
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, looking up known words.
+class WordEncoder(dict):
+    """The ids of words, as little-endian unsigned 32-bit integers, worked out when first looked up.
 
-    Such a tokenizer never joins what white space parts, so a text's ids are those of its words.
+    The tokenizer drops white space and never joins what it parts, nor letters with the marks
+    after them. So a text's ids are those of its words, and a word's are those of its letters and marks.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.bytes = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.words: dict[str, bytes] = {"": b""}
-
-    def _learn(self, words: set[str]) -> None:
-        """Latin letters are one piece to the tokenizer, which its model can take directly."""
-        model, known, spell = self.tokenizer.model, self.words, self.bytes.pre_tokenize_str
-        plain = {x for x in words if x.isalpha() and _is_latin(x)}
-        for x in plain:
-            spelled = x if x.isascii() else spell(x)[0][0]
-            known[x] = array("I", [token.id for token in model.tokenize(spelled)]).tobytes()
-        rest = [*words.difference(plain)]
-        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            known[word] = array("I", found.ids).tobytes()
+        self.tokenize, self.spell = self.tokenizer.model.tokenize, ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(MARKS)
+        if not letters.isalpha() or not _is_latin(letters):
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif letters != word:
+            ids = self[letters] + self[word[len(letters) :]]
+        elif not word.islower():
+            ids = self[word.lower()]
+        else:  # one piece to the tokenizer, which its model can take directly
+            ids = array("I", [token.id for token in self.tokenize(word if word.isascii() else self.spell(word)[0][0])]).tobytes()
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.words) >= MOST_WORDS:
-            self.words = {"": b""}
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        known = self.words
-        new = {*chain.from_iterable(split)}.difference(known)
-        # Letters before a stop or comma are looked up alone, whatever stands after them.
-        ended = [x for x in new if x[-1] in ".," and x[:-1].isalpha() and _is_latin(x)]
-        single = new.difference(ended).union(x[:-1] for x in ended).difference(known)
-        lower = {x: x.lower() for x in single if _is_latin(x)}
-        self._learn({*(lower.get(x, x) for x in single), ".", ","}.difference(known))
-        known.update((x, known[y]) for x, y in lower.items())
-        known.update((x, known[x[:-1]] + known[x[-1]]) for x in ended)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        if len(self) >= MOST_WORDS:
+            self.clear()
+        return [b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) for text in texts]
 
 
 def compress(ids: np.ndarray, least_uses: int = LEAST_USES) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
@@ -98,7 +90,9 @@ def compress(ids: np.ndarray, least_uses: int = LEAST_USES) -> tuple[int, np.nda
     symbols = ids.astype(np.uint32)
     rules, lengths = [np.zeros((0, 2), np.uint32)], np.ones(base, dtype=np.uint32)
     while len(symbols) > 1:
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+        half = 16 if len(lengths) <= 2**16 else 32  # small pairs sort faster
+        kind = np.dtype(f"u{half // 4}").type
+        pairs = symbols[:-1].astype(kind) << kind(half) | symbols[1:].astype(kind)
         ordered = np.sort(pairs)
         starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         counts = np.diff(np.append(starts, len(ordered)))
@@ -106,11 +100,13 @@ def compress(ids: np.ndarray, least_uses: int = LEAST_USES) -> tuple[int, np.nda
         chosen, uses = ordered[starts[frequent]], counts[frequent]
         if not len(chosen):
             break
-        maybe = np.zeros(2**20, dtype=bool)
-        spread = lambda x: ((x >> np.uint64(32)) * np.uint64(40503) + x).astype(np.int64) & (2**20 - 1)
-        maybe[spread(chosen)] = True
-        at = np.flatnonzero(maybe[spread(pairs)])
-        which = np.searchsorted(chosen, pairs[at]).clip(max=len(chosen) - 1)
+        # A pair's slot names it; of pairs that share one, all but one wait for the next round.
+        slots = np.full(2**20, -1, dtype=np.int32)
+        slot = lambda x: ((x >> kind(half)) * kind(40503) + x) & kind(2**20 - 1)
+        slots[slot(chosen)] = np.arange(len(chosen))
+        which = slots[slot(pairs)]
+        at = np.flatnonzero(which >= 0)
+        which = which[at]
         hit = chosen[which] == pairs[at]
         at, which = at[hit], which[hit]
         weight = np.zeros(len(pairs) + 2, dtype=np.int64)
@@ -126,7 +122,7 @@ def compress(ids: np.ndarray, least_uses: int = LEAST_USES) -> tuple[int, np.nda
             break
         symbols[at] = number[which]
         symbols = np.delete(symbols, at + 1)
-        new = np.stack([chosen[kept] >> np.uint64(32), chosen[kept] & np.uint64(2**32 - 1)], axis=1).astype(np.uint32)
+        new = np.stack([chosen[kept] >> kind(half), chosen[kept] & kind(2**half - 1)], axis=1).astype(np.uint32)
         rules.append(new)
         lengths = np.concatenate([lengths, lengths[new[:, 0]] + lengths[new[:, 1]]])
     return base, np.concatenate(rules), lengths[base:], symbols
