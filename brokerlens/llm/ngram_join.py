@@ -27,16 +27,24 @@ from brokerlens.llm.common import counted, new_folder, stored, text_or_empty
 from brokerlens.llm.components import connected_components
 from brokerlens.llm.shingles import shingle_sets
 
-#: Counters of shingle frequencies and of wanted texts; 4 MB and 32 MB at most on the driver.
-FREQUENCY_COUNTERS = 2**20
-TEXT_COUNTERS = 2**23
+#: Counters of shingle frequencies and of wanted texts; 4 MB at most on the driver.
+FREQUENCY_COUNTERS = TEXT_COUNTERS = 2**20
 BITMAP_WORDS = 8
-CHUNK = 500
+#: Texts are hashed in portions of about this many bytes, which bounds a task's arrays.
+PORTION = 2**19
 
 
 def _chunks(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, list[bytes]]]:
-    for start in range(0, batch.num_rows, CHUNK):
-        yield start, batch[column][start : start + CHUNK].to_pylist()
+    """(first row, texts) of portions of a batch."""
+    start, size, texts = 0, 0, []
+    for text in batch[column]:
+        texts.append(text.as_py())
+        size += len(texts[-1])
+        if size >= PORTION:
+            yield start, texts
+            start, size, texts = start + len(texts), 0, []
+    if texts:
+        yield start, texts
 
 
 def _identity(data: bytes) -> int:
@@ -71,7 +79,7 @@ def _profiles(rows: DataFrame, width: int, percent: int) -> DataFrame:
                     prefixes.append(None if group is None or group in seen else prefix.view(np.int64))
                     seen.add(group)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch[0][start : start + CHUNK], "text_key": batch[2][start : start + CHUNK],
+                    "doc_id": batch[0][start : start + len(texts)], "text_key": batch[2][start : start + len(texts)],
                     "n": pa.array(sizes, pa.int64()), "set_id": pa.array(sets, pa.int64()), "group_id": pa.array(groups, pa.int64()),
                     "bitmap": pa.array(bitmaps, pa.list_(pa.int64())), "prefix": pa.array(prefixes, pa.list_(pa.int64()))})
 
