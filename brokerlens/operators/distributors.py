@@ -1,10 +1,8 @@
 """Distributor payout analytics over the typed payout ledger (and the profit ledger).
 
-Cross-tabs are computed as grouping sets with ``grouping()`` flags for the
-margins, pivoted on the distinct column values (collected under
-``spark.sql.pivotMaxValues``) to zero-fill absent cells, then unpivoted back to a
-long form with one row per cell. Margins sum unrounded amounts; cells are rounded
-half-even afterwards.
+Cross-tabs are grouping sets in long form, one row per cell. Flags tell the margins from
+keys that happen to be called "Total"; absent cells come from a grid of the keys and are 0.
+Margins sum unrounded amounts; cells are rounded half-even afterwards.
 """
 
 from __future__ import annotations
@@ -25,15 +23,6 @@ def filter_periods(ledger: DataFrame, periods=None) -> DataFrame:
     return ledger.where(F.col("period_key").isin(list(periods))) if periods else ledger
 
 
-def _reject_total(df: DataFrame, *cols: str) -> DataFrame:
-    """Fail the job when a real key equals the margin label, which would be ambiguous."""
-    out = df
-    for c in cols:
-        out = out.withColumn(c, F.when(F.col(c) == F.lit(TOTAL), F.raise_error(
-            F.lit(f"a {c} named '{TOTAL}' collides with the total margin"))).otherwise(F.col(c)))
-    return out
-
-
 def payout_kpis(ledger: DataFrame) -> DataFrame:
     """Total commission, tax, payout and profit; rows without advisor or period count too."""
     return ledger.agg(
@@ -54,10 +43,11 @@ def advisor_payout_kpis(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _unpivot_cells(wide: DataFrame, ids: list[str], col_key: str) -> DataFrame:
-    values = [c for c in wide.columns if c not in ids]
-    long = wide.unpivot(ids, values, col_key, "payout")
-    return long.withColumn("payout", F.coalesce(F.col("payout"), F.lit(0).cast(MONEY)))
+def _zero_filled(cells: DataFrame, grid: DataFrame) -> DataFrame:
+    """The sums of ``cells``, and 0 in each other place of ``grid``; rounded to cents."""
+    keys = grid.columns
+    filled = cells.unionByName(grid.withColumn("payout", F.lit(0).cast(MONEY)))
+    return filled.groupBy(*keys).agg(F.sum("payout").cast(MONEY).alias("payout")).withColumn("payout", round_money("payout", 2))
 
 
 def advisor_distributor_pivot(ledger: DataFrame) -> DataFrame:
@@ -65,21 +55,16 @@ def advisor_distributor_pivot(ledger: DataFrame) -> DataFrame:
 
     Rows without an advisor are left out, also from the totals.
     """
-    rows = _reject_total(ledger.where(F.col("advisor").isNotNull()), "advisor", "distributor")
-    cubed = rows.cube("advisor", "distributor").agg(
+    cubed = ledger.where(F.col("advisor").isNotNull()).cube("advisor", "distributor").agg(
         sum0("advisor_payout", MONEY).alias("payout"),
         F.grouping("advisor").alias("_ga"), F.grouping("distributor").alias("_gd"))
-    keyed = cubed.select(
+    cells = cubed.select(
         F.when(F.col("_ga") == 1, F.lit(TOTAL)).otherwise(F.col("advisor")).alias("advisor"),
-        (F.col("_ga") == 1).alias("is_total_row"),
-        F.when(F.col("_gd") == 1, F.lit(TOTAL)).otherwise(F.col("distributor")).alias("_col"),
-        "payout")
-    wide = keyed.groupBy("advisor", "is_total_row").pivot("_col").agg(F.first("payout"))
-    long = _unpivot_cells(wide, ["advisor", "is_total_row"], "distributor")
-    return long.select(
-        "advisor", "distributor", "is_total_row",
-        (F.col("distributor") == F.lit(TOTAL)).alias("is_total_column"),
-        round_money("payout", 2).alias("payout"))
+        F.when(F.col("_gd") == 1, F.lit(TOTAL)).otherwise(F.col("distributor")).alias("distributor"),
+        (F.col("_ga") == 1).alias("is_total_row"), (F.col("_gd") == 1).alias("is_total_column"), "payout")
+    grid = (cells.select("advisor", "is_total_row").distinct()
+            .crossJoin(cells.select("distributor", "is_total_column").distinct()))
+    return _zero_filled(cells, grid).select("advisor", "distributor", "is_total_row", "is_total_column", "payout")
 
 
 def distributor_period_pivot(ledger: DataFrame) -> DataFrame:
@@ -88,28 +73,22 @@ def distributor_period_pivot(ledger: DataFrame) -> DataFrame:
     The grid of an advisor spans its own distributors and periods only. Rows without
     an advisor or a period are left out.
     """
-    rows = _reject_total(
-        ledger.where(F.col("advisor").isNotNull() & F.col("period_key").isNotNull()),
-        "distributor", "period_key")
+    rows = ledger.where(F.col("advisor").isNotNull() & F.col("period_key").isNotNull())
     sets = rows.groupingSets(
         [["advisor", "distributor", "period_key"], ["advisor", "distributor"],
          ["advisor", "period_key"], ["advisor"]], "advisor", "distributor", "period_key").agg(
         sum0("advisor_payout", MONEY).alias("payout"),
         F.grouping("distributor").alias("_gd"), F.grouping("period_key").alias("_gp"))
-    keyed = sets.select(
+    cells = sets.select(
         "advisor",
         F.when(F.col("_gd") == 1, F.lit(TOTAL)).otherwise(F.col("distributor")).alias("distributor"),
-        (F.col("_gd") == 1).alias("is_total_row"),
-        F.when(F.col("_gp") == 1, F.lit(TOTAL)).otherwise(F.col("period_key")).alias("_col"),
-        "payout")
-    wide = keyed.groupBy("advisor", "distributor", "is_total_row").pivot("_col").agg(F.first("payout"))
-    long = _unpivot_cells(wide, ["advisor", "distributor", "is_total_row"], "period_key")
-    own = keyed.select("advisor", F.col("_col").alias("period_key")).distinct()
-    long = long.join(own, ["advisor", "period_key"], "left_semi")
-    return long.select(
-        "advisor", "distributor", "period_key", "is_total_row",
-        (F.col("period_key") == F.lit(TOTAL)).alias("is_total_column"),
-        round_money("payout", 2).alias("payout"))
+        F.when(F.col("_gp") == 1, F.lit(TOTAL)).otherwise(F.col("period_key")).alias("period_key"),
+        (F.col("_gd") == 1).alias("is_total_row"), (F.col("_gp") == 1).alias("is_total_column"), "payout")
+    # An advisor's grand total is the corner of its grid; its row and column totals are the edges.
+    down = cells.where("is_total_column").select("advisor", "distributor", "is_total_row")
+    across = cells.where("is_total_row").select("advisor", "period_key", "is_total_column")
+    return _zero_filled(cells, down.join(across, "advisor")).select(
+        "advisor", "distributor", "period_key", "is_total_row", "is_total_column", "payout")
 
 
 def distributor_totals(ledger: DataFrame) -> DataFrame:

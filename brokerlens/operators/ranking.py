@@ -4,7 +4,8 @@ A window with no partition key sorts every row in a single task. Here the rows a
 range-partitioned and sorted by the order instead, each row learns its place inside
 its partition from ``monotonically_increasing_id`` (whose upper bits are the
 partition index), and each partition is offset by the row counts of the partitions
-before it — a table with one row per partition, which is broadcast back.
+before it — a table with one row per partition, which is broadcast back. The sorted rows
+are checkpointed first: counted and numbered separately, they could be split differently.
 """
 
 from __future__ import annotations
@@ -14,12 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brokerlens.config import ensure_checkpoint_dir
+
 _PART_SHIFT = 33
 
 
 def ordered_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """``df`` with ``name`` = 1, 2, … following ``order``, which must be a total order."""
-    sorted_rows = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    sorted_rows = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
     located = (sorted_rows
                .withColumn("_part", F.shiftright("_id", _PART_SHIFT))
                .withColumn("_local", F.col("_id") - F.shiftleft(F.col("_part"), _PART_SHIFT)))

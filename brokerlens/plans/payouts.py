@@ -96,9 +96,7 @@ def convert_wide_extracts(spark: SparkSession, base_dir: str, output_dir: str |
 
 def _write_layout_csv(rows: DataFrame, path: str, layout, order) -> None:
     """CSV of the layout columns only, one folder per file, ordered within each file."""
-    ordered = rows.repartitionByRange(F.col("file_name"), *order).sortWithinPartitions(
-        "file_name", *order)
-    write_csv(ordered.select("file_name", *layout), path, bom=True, partition_by=("file_name",))
+    write_csv(rows, path, bom=True, partition_by=("file_name",), order=order, columns=layout)
 
 
 def convert_narrow_workbooks(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:

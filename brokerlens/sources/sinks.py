@@ -29,15 +29,16 @@ def csv_ready(df: DataFrame, bom: bool = False) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, bom: bool = False, partition_by: Sequence[str] = (),
-              order: Sequence[Column] = ()) -> None:
+              order: Sequence[Column] = (), columns: Sequence[str] | None = None) -> None:
     """UTF-8 CSV with a header and no index; quotes doubled, nulls as empty fields.
 
     With ``partition_by`` each key value gets its own folder. With ``order`` rows are
     range-partitioned and sorted, so the part files of a folder, read in name order,
     follow that order; a large key is split over several part files, not one task.
+    ``columns`` names those to write, if not all; ``order`` may use others.
     """
     keys = list(partition_by)
-    data_cols = [c for c in df.columns if c not in keys]
+    data_cols = [c for c in columns or df.columns if c not in keys]
     out = clustered(df, keys) if keys and not order else df
     if order:
         out = out.repartitionByRange(*[F.col(k) for k in keys], *order).sortWithinPartitions(
@@ -74,6 +75,8 @@ def write_bundle(tables: Mapping[str, DataFrame], path: str, partition_by: Seque
                  fmt: str = "parquet", parallel: int = 4) -> dict[str, str]:
     """Write each named table under ``path/<name>``; returns the paths written.
 
+    The folders are named ``<key>_folder=…``, and the key also stays a column of the files:
+    a folder's name can't tell an empty text from null, or ``00123`` from a number.
     Tables lacking a ``partition_by`` column (run metadata) are written whole. The
     tables are independent, so up to ``parallel`` of them are written as concurrent
     Spark jobs; a failed write fails the bundle.
@@ -84,9 +87,10 @@ def write_bundle(tables: Mapping[str, DataFrame], path: str, partition_by: Seque
         name, df = item
         target = f"{path.rstrip('/')}/{name}"
         keys = [k for k in partition_by if k in df.columns]
-        writer = (clustered(df, keys) if keys else df).write.mode("overwrite")
+        folders = {f"{k}_folder": F.col(k) for k in keys}
+        writer = (clustered(df, keys).withColumns(folders) if keys else df).write.mode("overwrite")
         if keys:
-            writer = writer.partitionBy(*keys)
+            writer = writer.partitionBy(*folders)
         if fmt == "csv":
             writer.option("header", True).option("escape", '"').csv(target)
         else:
