@@ -44,7 +44,7 @@ def trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     blank = data == ord(" ")
     joined[2:][blank[2:] & blank[1:-1] & blank[:-2]] = 0
     starts = np.cumsum([0, *(len(t) + 3 for t in texts)])[:-1]
-    joined[:2] = 0
+    joined[starts] = joined[starts + 1] = 0
     return joined, starts
 
 
