@@ -31,4 +31,8 @@ PAGES = (
     <div class="related"><h4>Related</h4><a href="/x">Notes on a large boat</a></div><div class="share"><a href="/f">Share</a></div><div id="respond"><p>What do you think? Write to us.</p></div><div class="copyright">All rights reserved.</div>""",
     """<body><div class="topbar menu"><a href="/">Accueil</a></div><aside><p>Abonnez-vous pour lire la suite de nos articles chaque jour.</p></aside><article data-main="1"><header><h1>Le train de nuit</h1><p>Un retour attendu</p></header><p>Le train part à vingt heures et arrive au matin.</p><p>Les places sont rares.</p></article>
     <div class="sponsored promo"><p>Dormez mieux avec notre oreiller. Il est doux et léger.</p></div><footer><p>Mentions légales</p></footer>""",
+    """<html><head><title>x</title></head><body><nav><a href="/">Start</a></nav><article data-main="1"><h1>Snow in May</h1><p>Nobody had expected snow so late in the year, and the buses stopped.</p></article>
+    <footer><p>Copyright 2019 The Hill Letter. Nothing here may be printed without our leave.</p><p>Write to the editor at any time.</p></footer></body></html>""",
+    """<html><body><article data-main="1"><p>Der Markt zieht um. Ab Juni stehen die Wagen am Hafen, wo mehr Platz ist.</p><p>Die Händler sind zufrieden.</p></article>
+    <aside><p>Unsere Zeitung erscheint jeden Morgen, auch an Feiertagen und im Sommer.</p></aside><footer><p>Copyright 2022.</p><p>Alle Angaben ohne Gewähr.</p></footer></body></html>""",
 )
