@@ -48,10 +48,10 @@ def counted(rows: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndarra
     size = -(-width // SLICES)
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * SLICES, dtype=np.int64)
+        total = np.zeros(size * SLICES, dtype=np.uint32)
         for batch in batches:
             for numbers in keys(batch):
-                total += np.bincount(numbers, minlength=len(total))
+                np.add.at(total, numbers, np.uint32(1))
         if total.any():
             parts = [zlib.compress(x.tobytes(), 1) for x in total.reshape(SLICES, size)]
             yield pa.RecordBatch.from_pydict({"slice": pa.array(range(SLICES), pa.int32()), "counts": parts})
@@ -60,7 +60,7 @@ def counted(rows: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndarra
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, part in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True):
-                counts = np.frombuffer(zlib.decompress(part), dtype=np.int64)
+                counts = np.frombuffer(zlib.decompress(part), dtype=np.uint32).astype(np.int64)
                 totals[number] = totals[number] + counts if number in totals else counts
         if totals:
             packed = [zlib.compress(np.minimum(x, 2**32 - 1).astype(np.uint32).tobytes(), 1) for x in totals.values()]

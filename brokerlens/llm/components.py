@@ -43,7 +43,8 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     layout = "node long, root long"
     first, second = edges.columns
     links = edges.select(F.col(first).alias("node"), F.col(second).alias("root")).where("node <> root")
-    links = stored(links.mapInArrow(_forest, layout), f"{folder}/forest")
+    for size in ("parts", "whole"):  # the second time each task reads what several wrote
+        links = stored(links.mapInArrow(_forest, layout), f"{folder}/forest-of-{size}")
     before, step = None, 0
     while True:
         both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))

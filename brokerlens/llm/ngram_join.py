@@ -27,9 +27,11 @@ from brokerlens.llm.common import counted, new_folder, stored, text_or_empty
 from brokerlens.llm.components import connected_components
 from brokerlens.llm.shingles import shingle_sets
 
-#: Counters of shingle frequencies and of wanted texts; 4 MB at most on the driver.
-FREQUENCY_COUNTERS = TEXT_COUNTERS = 2**20
-BITMAP_WORDS = 8
+#: Counters of shingle frequencies and of wanted texts; 16 and 4 MB on the driver.
+FREQUENCY_BITS, TEXT_COUNTERS = 22, 2**20
+BITMAP_WORDS = 16
+#: So many of a prefix's smallest shingles tell whether a pair was already met in another list.
+FIRST_SHINGLES = 8
 #: Texts are hashed in portions of about this many bytes, which bounds a task's arrays.
 PORTION = 2**19
 
@@ -57,33 +59,35 @@ def _profiles(rows: DataFrame, width: int, percent: int) -> DataFrame:
     A task gives the prefix of each group once, so that thousands of copies don't enter the
     lists thousands of times.
     """
-    frequency = counted(rows, lambda batch: ((np.concatenate([*shingle_sets(texts, width)]) >> np.uint64(44)).astype(np.int64)
-                                             for _, texts in _chunks(batch, 1)), FREQUENCY_COUNTERS)
-    shared = rows.sparkSession.sparkContext.broadcast(np.minimum(frequency, 2**24 - 1).astype(np.uint64))
+    above, below = np.uint64(64 - FREQUENCY_BITS), np.uint64(2**40 - 1)
+    frequency = counted(rows, lambda batch: ((np.concatenate([*shingle_sets(texts, width)]) >> above).astype(np.int64)
+                                             for _, texts in _chunks(batch, 1)), 2**FREQUENCY_BITS)
+    shared = rows.sparkSession.sparkContext.broadcast(np.minimum(frequency, 2**24 - 1))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, seen = shared.value, set()
         for batch in batches:
             for start, texts in _chunks(batch, 1):
-                sizes, sets, groups, bitmaps, prefixes = [], [], [], [], []
+                sizes, sets, groups, bitmaps, prefixes, firsts = [], [], [], [], [], []
                 for found in shingle_sets(texts, width):
                     n = len(found)
                     sizes.append(n)
                     sets.append(_identity(found.tobytes()) if n else None)
                     bits = np.bincount((found & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.int64), minlength=64 * BITMAP_WORDS)
                     bitmaps.append(np.packbits((bits & 1).astype(np.uint8)).view(np.int64))
-                    rank = (often[(found >> np.uint64(44)).astype(np.int64)] << np.uint64(40)) | (found & np.uint64(2**40 - 1))
+                    rank = often[(found >> above).astype(np.int64)].astype(np.uint64) << np.uint64(40) | found & below
                     prefix = found[np.argsort(rank)[: n - -(-percent * n // 100) + 1]] if n else found
                     group = _identity(prefix.tobytes() + n.to_bytes(8, "little")) if n else None
                     groups.append(group)
+                    firsts.append(np.sort(prefix.view(np.int64))[:FIRST_SHINGLES])
                     prefixes.append(None if group is None or group in seen else prefix.view(np.int64))
                     seen.add(group)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch[0][start : start + len(texts)], "text_key": batch[2][start : start + len(texts)],
                     "n": pa.array(sizes, pa.int64()), "set_id": pa.array(sets, pa.int64()), "group_id": pa.array(groups, pa.int64()),
-                    "bitmap": pa.array(bitmaps, pa.list_(pa.int64())), "prefix": pa.array(prefixes, pa.list_(pa.int64()))})
+                    "bitmap": pa.array(bitmaps, pa.list_(pa.int64())), "firsts": pa.array(firsts, pa.list_(pa.int64())), "prefix": pa.array(prefixes, pa.list_(pa.int64()))})
 
-    return rows.mapInArrow(profile, "doc_id long, text_key long, n long, set_id long, group_id long, bitmap array<long>, prefix array<long>")
+    return rows.mapInArrow(profile, "doc_id long, text_key long, n long, set_id long, group_id long, bitmap array<long>, firsts array<long>, prefix array<long>")
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -150,37 +154,39 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_colum
     profiles = stored(_profiles(rows, width, percent), f"{folder}/profiles")
 
     members = stored(profiles.where("n > 0").groupBy("set_id", "group_id").agg(
-        F.min("text_key").alias("text_key"), F.min("n").alias("n"), F.min("bitmap").alias("bitmap")), f"{folder}/members")
+        *(F.min(c).alias(c) for c in ("text_key", "n", "bitmap", "firsts"))), f"{folder}/members")
     shingle = Window.partitionBy("shingle")
     lists = (profiles.where("prefix is not null").select("group_id", F.explode("prefix").alias("shingle"))
              .withColumns({"low": F.min("group_id").over(shingle), "high": F.max("group_id").over(shingle)})
-             .where("low < high").select("shingle", "group_id").distinct())
-    crowded = members.groupBy("group_id").agg(F.count("*").alias("sets")).where("sets > 1").select(F.xxhash64("group_id").alias("shingle"), "group_id")
-    lists = stored(lists.unionByName(crowded).join(members, "group_id")
-                   .select("shingle", "set_id", F.struct("set_id", "text_key", "n", "bitmap").alias("member")), f"{folder}/lists")
-
-    def pairs(found: DataFrame, a: str, b: str) -> DataFrame:
-        swap = F.col(f"{a}.set_id") > F.col(f"{b}.set_id")
-        ends = F.when(swap, F.struct(F.col(b).alias("x"), F.col(a).alias("y"))).otherwise(F.struct(F.col(a).alias("x"), F.col(b).alias("y")))
-        return (found.select(ends.alias("p")).select(F.col("p.x.set_id").alias("a"), F.col("p.x.text_key").alias("a_text"),
-                                                     F.col("p.y.set_id").alias("b"), F.col("p.y.text_key").alias("b_text")).distinct())
-
-    led = (lists.withColumn("leader", F.min("member").over(shingle))
-           .where((F.col("set_id") != F.col("leader.set_id")) & _may_link("member", "leader", percent)))
-    links = stored(_verified(pairs(led, "leader", "member"), rows, f"{folder}/leaders", width, percent), f"{folder}/leader-links")
+             .where("low < high").select("shingle", "group_id", F.lit(False).alias("crowd")).distinct())
+    crowded = (members.groupBy("group_id").agg(F.count("*").alias("sets")).where("sets > 1")
+               .select(F.xxhash64("group_id").alias("shingle"), "group_id", F.lit(True).alias("crowd")))
+    lists = stored(lists.unionByName(crowded).join(members.select("group_id", "set_id"), "group_id").select("shingle", "crowd", "set_id"), f"{folder}/lists")
+
+    def pairs(found: DataFrame) -> DataFrame:
+        return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    def member(name: str) -> DataFrame:
+        return members.select(F.col("set_id").alias(name), F.struct("text_key", "n", "bitmap").alias(f"{name}_member"))
+
+    led = pairs(lists.select(F.min("set_id").over(shingle).alias("a"), F.col("set_id").alias("b")).where("a <> b"))
+    led = (led.join(member("a"), "a").join(member("b"), "b").where(_may_link("a_member", "b_member", percent))
+           .select("a", F.col("a_member.text_key").alias("a_text"), "b", F.col("b_member.text_key").alias("b_text")))
+    links = stored(_verified(led, rows, f"{folder}/leaders", width, percent), f"{folder}/leader-links")
     joined = connected_components(links, f"{folder}/leader-components")
 
-    placed = (lists.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumn("part", F.coalesce("root", "set_id")).select("shingle", "part", "member")
+    # Lists that still hold several components; in each, all but the leader's are compared with the rest.
+    placed = (lists.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("part", F.coalesce("root", "set_id"))
               .withColumns({"low": F.min("part").over(shingle), "high": F.max("part").over(shingle),
-                            "main": F.min(F.struct("member", "part")).over(shingle)["part"]}).where("low < high"))
-    placed = stored(placed.select("shingle", "part", "member", "main"), f"{folder}/open-lists")
-    apart, others = placed.where("part <> main").alias("u"), placed.alias("v")
-    across = apart.join(others, (F.col("u.shingle") == F.col("v.shingle")) & (F.col("u.part") != F.col("v.part"))
-                        & ((F.col("v.part") == F.col("v.main")) | (F.col("u.member.set_id") < F.col("v.member.set_id")))
-                        & _may_link("u.member", "v.member", percent))
-    across = across.select(F.col("u.member").alias("x"), F.col("v.member").alias("y"))
-    more = _verified(pairs(across, "x", "y"), rows, f"{folder}/others", width, percent)
+                            "main": F.min(F.struct("set_id", "part")).over(shingle)["part"]}).where("low < high"))
+    placed = stored(placed.join(members.drop("group_id"), "set_id").drop("root", "low", "high"), f"{folder}/open-lists")
+    u, v = placed.where("part <> main").alias("u"), placed.alias("v")
+    met = F.arrays_overlap(F.filter("u.firsts", lambda x: x < F.col("u.shingle")), F.col("v.firsts"))
+    across = u.join(v, (F.col("u.shingle") == F.col("v.shingle")) & (F.col("u.part") != F.col("v.part"))
+                    & ((F.col("v.part") == F.col("v.main")) | (F.col("u.set_id") < F.col("v.set_id")))
+                    & _may_link("u", "v", percent) & (F.col("u.crowd") | ~met))
+    more = _verified(across.select(F.col("u.set_id").alias("a"), F.col("u.text_key").alias("a_text"), F.col("v.set_id").alias("b"),
+                                   F.col("v.text_key").alias("b_text")).distinct(), rows, f"{folder}/others", width, percent)
     joined = connected_components(links.unionByName(more), f"{folder}/components")
 
     smallest = (profiles.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
@@ -195,10 +201,11 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_colum
 def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row of each class of near duplicates, that with the smallest id.
 
-    Documents without words are no duplicates of each other; of rows with the same id and text one stays.
+    A row without an id stands for its class only if all others lack one too. Documents without
+    words are no duplicates of each other; of rows with the same id and text one stays.
     """
     found = similarity_components(docs, id_column, text_column)
-    first = found.where("n_shingles > 0").groupBy("class_id").agg(F.min(F.struct("doc_id", "text_key")).alias("row")).select("row.*")
+    first = found.where("n_shingles > 0").groupBy("class_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("row")).select("row.doc_id", "row.text_key")
     kept = first.unionByName(found.where("n_shingles = 0").select("doc_id", "text_key").distinct()).toDF("_kept_id", "_kept_key")
     rows = docs.withColumns({"_row_id": F.col(id_column).cast("long"), "_row_key": F.xxhash64(text_or_empty(text_column))})
     match = F.col("_row_id").eqNullSafe(F.col("_kept_id")) & (F.col("_row_key") == F.col("_kept_key"))
