@@ -32,13 +32,14 @@ def read_backtest_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     Returns ``file_name``, ``line_no`` (1.. in file order) and every column of the logs.
     Line numbers come from a two-level count that never puts a whole file in one
     task: rows are numbered within each file split, then each split is offset by the
-    row counts of the file's earlier splits (one small row per split).
+    row counts of the file's earlier splits (one small row per split). Logs whose headers
+    differ from each other fail the read, as their columns would be mixed up.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("encoding", "UTF-8").csv(paths if isinstance(paths, str) else list(paths)))
+           .option("enforceSchema", False).option("encoding", "UTF-8").csv(paths if isinstance(paths, str) else list(paths)))
     cols = raw.columns
     staged = raw.select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+        F.url_decode(F.replace(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1), F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
         *[F.col(f"`{c}`") for c in cols],

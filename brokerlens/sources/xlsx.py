@@ -20,6 +20,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -159,6 +160,10 @@ def sheet_rows(zf: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tu
         yield 0, []
 
 
+#: What broken, cut-off and encrypted archives raise.
+DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, KeyError, ET.ParseError)
+
+
 def decode_workbook(file_name: str, content: bytes | None) -> Iterator[tuple]:
     """Staged rows of one workbook file, sheet by sheet, as tuples in STAGED_COLUMNS order."""
     if not content:
@@ -168,13 +173,13 @@ def decode_workbook(file_name: str, content: bytes | None) -> Iterator[tuple]:
         zf = zipfile.ZipFile(io.BytesIO(content))
         sheets = _sheets(zf)
         shared = _shared_strings(zf)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError):
+    except DAMAGED:
         yield (file_name, None, None, None, None, NOT_A_ZIP)
         return
     for index, (name, part) in enumerate(sheets):
         try:
             rows = list(sheet_rows(zf, part, shared)) if part else None
-        except (KeyError, ET.ParseError, ValueError, IndexError, zipfile.BadZipFile):
+        except (*DAMAGED, ValueError, IndexError):
             rows = None
         if rows is None:
             yield (file_name, name, index, None, None, UNREADABLE_SHEET)
