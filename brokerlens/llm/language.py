@@ -3,12 +3,15 @@
 A document's text is weighed by letter trigrams against every language; what the document declares
 (the ``lang`` of its markup or its metadata), the suffix of its address and the languages
 usual on its host are weighed with it. Host priors are smoothed in steps: a host leans on its site, a
-site on all documents. All counts are taken over the whole table.
+site on all documents. All counts are taken over the whole table, and every language that a document
+declares has a model, however rare it is.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,11 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlens.config import read_table
-from brokerlens.llm.common import counted, text_or_empty
+from brokerlens.llm.common import text_or_empty
 
 TRIGRAMS = 2**15
-#: A language needs this share of all declarations, so there are at most 200.
-LEAST_SHARE = 0.005
+#: Languages whose counts a task holds at a time, and cells of the tables that texts are scored with.
+HELD_LANGUAGES, CELLS = 200, 2**22
 #: How often a declaration is right, how many documents a smoothing prior counts for, how
 #: likely text of no known language is beforehand, and how much a trigram counts (they overlap).
 DECLARED_RIGHT, PRIOR_WEIGHT, OTHER_PRIOR, TRIGRAM_WEIGHT = 0.9, 20.0, 1e-3, 0.3
@@ -53,22 +56,67 @@ def _declared(column: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(column.cast("string"), r"^\s*([A-Za-z]{2,3})(?:[-_].*|\s*)$", 1)), F.lit(""))
 
 
-def _trained(rows: DataFrame, languages: list[str]) -> np.ndarray:
-    """Log chance of each trigram in each language, and last in text of none of them."""
-    def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for start in range(0, batch.num_rows, 500):
-            part = batch.slice(start, 500)
-            found, starts = trigrams(part[1].to_pylist())
-            yield np.repeat(part[0].to_numpy(zero_copy_only=False).astype(np.int64) * TRIGRAMS, np.diff(np.append(starts, len(found)))) + found
-
-    number = F.array_position(F.lit(languages), F.col("declared")) - 1
-    counts = counted(rows.where(F.col("declared").isin(languages)).select(number.cast("int"), F.col("text").cast("binary")), keys, len(languages) * TRIGRAMS)
-    counts = counts.reshape(len(languages), TRIGRAMS).astype(float) + 0.5
-    counts[:, 0] = 0
-    table = np.full((TRIGRAMS, len(languages) + 1), -np.log(TRIGRAMS))
-    table[:, :-1] = np.log(np.maximum(counts, 1e-9) / counts.sum(axis=1, keepdims=True)).T
-    table[0] = 0
-    return table.astype(np.float32)
+class Model(NamedTuple):
+    """What sets each language apart: the trigrams seen in it, one language after the other."""
+
+    starts: np.ndarray  # of each language's trigrams, and their end
+    trigrams: np.ndarray
+    weights: np.ndarray  # how much likelier each is than one never seen in the language
+    unseen: np.ndarray  # log chance of a trigram never seen, by language
+
+    def scores(self, found: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Log chance of each text in each language, and last in text of none of them.
+
+        Languages are taken a few at a time, so memory doesn't grow with their number.
+        """
+        n, lengths = len(self.unseen), np.add.reduceat(found > 0, starts, dtype=np.int64)
+        out = np.outer(lengths, np.append(self.unseen, -np.log(TRIGRAMS)))
+        width = max(1, CELLS // len(found))
+        for first in range(0, n, width):
+            ends = self.starts[first : first + width + 1]
+            part, table = slice(ends[0], ends[-1]), np.zeros((TRIGRAMS, len(ends) - 1), dtype=np.float32)
+            table[self.trigrams[part], np.repeat(np.arange(len(ends) - 1), np.diff(ends))] = self.weights[part]
+            out[:, first : first + len(ends) - 1] += np.add.reduceat(table[found], starts, axis=0, dtype=np.float64)
+        return out
+
+
+def trigram_counts(rows: DataFrame, languages: list[str]) -> DataFrame:
+    """(language, trigram, n) of the texts that declare a language, which is given by its place in ``languages``."""
+    numbers = {x: i for i, x in enumerate(languages)}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+
+        def told() -> Iterator[pa.RecordBatch]:
+            for number, total in totals.items():
+                seen = np.flatnonzero(total)
+                yield pa.RecordBatch.from_pydict({"language": np.full(len(seen), number, dtype=np.int32), "trigram": seen.astype(np.int32), "n": total[seen]})
+            totals.clear()
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part, texts = batch.slice(start, 500), defaultdict(list)
+                for declared, text in zip(part[0].to_pylist(), part[1].to_pylist(), strict=True):
+                    texts[numbers[declared]].append(text)
+                for number, own in texts.items():
+                    found = np.bincount(trigrams(own)[0], minlength=TRIGRAMS)
+                    found[0] = 0
+                    totals[number] = totals[number] + found if number in totals else found
+                if len(totals) > HELD_LANGUAGES:
+                    yield from told()
+        yield from told()
+
+    return (rows.where("declared is not null").select("declared", F.col("text").cast("binary"))
+            .mapInArrow(count, "language int, trigram int, n long").groupBy("language", "trigram").agg(F.sum("n").alias("n")))
+
+
+def _trained(rows: DataFrame, languages: list[str]) -> Model:
+    table = trigram_counts(rows, languages).toArrow()
+    language, trigram, n = (table[c].to_numpy() for c in ("language", "trigram", "n"))
+    order = np.argsort(language, kind="stable")
+    size = np.bincount(language, weights=n, minlength=len(languages))
+    return Model(np.searchsorted(language[order], np.arange(len(languages) + 1)), trigram[order],
+                 np.log1p(2.0 * n[order]).astype(np.float32), np.log(0.5) - np.log(size + 0.5 * (TRIGRAMS - 1)))
 
 
 def with_language(table: DataFrame, text_column: str = "text", declared_column: str | None = "lang", host_column: str | None = "source") -> DataFrame:
@@ -83,58 +131,67 @@ def with_language(table: DataFrame, text_column: str = "text", declared_column:
     declared = _declared(F.col(declared_column)) if declared_column else lit(None)
     host = F.lower(F.col(host_column).cast("string")) if host_column else lit(None)
     rows = table.select(declared.alias("declared"), host.alias("host"), text_or_empty(text_column).alias("text"))
-    shares = {r["declared"]: r["count"] for r in rows.where("declared is not null").groupBy("declared").count()
-              .withColumn("all", F.lit(1)).orderBy(F.desc("count"), "declared").limit(int(1 / LEAST_SHARE)).collect()}
-    total = sum(shares.values())
-    languages = sorted(x for x, n in shares.items() if n >= LEAST_SHARE * total)
+    # A code has two or three letters, so there are never many.
+    shares = {r["declared"]: r["count"] for r in rows.where("declared is not null").groupBy("declared").count().collect()}
+    total, languages = sum(shares.values()), sorted(shares)
     answer = "struct<language:string,confidence:double,accepted:boolean>"
     if not languages:
         return table.withColumn("detected", F.struct(lit(None).alias("language"), F.lit(0.0).alias("confidence"), F.lit(False).alias("accepted")).cast(answer))
 
-    # Priors: log chances per host, and of an address suffix given the language.
-    n = len(languages)
-    of_language = [F.count_if(F.col("declared") == x) for x in languages]
-    site, suffix = F.substring_index("host", ".", -2), F.when(F.col("host").contains("."), F.substring_index("host", ".", -1))
-    counts = (rows.where(F.col("host").isNotNull() & F.col("declared").isin(languages))
-              .groupBy("host").agg(F.array(*of_language).alias("own")).withColumns({"site": site, "suffix": suffix}))
-    sums = lambda key: counts.groupBy(key).agg(F.array(*(F.sum(F.col("own")[i]) for i in range(n))).alias(f"of_{key}"))
-    overall = F.lit([(shares[x] + 1) / (sum(shares[y] for y in languages) + n) for x in languages])
-
-    def leaning(own: Column, on: Column) -> Column:
-        size = F.aggregate(own, F.lit(0).cast("long"), lambda a, x: a + x)
-        return F.zip_with(own, on, lambda x, p: (x + PRIOR_WEIGHT * p) / (size + PRIOR_WEIGHT))
-
-    usual = leaning(F.col("own"), leaning(F.col("of_site"), overall))
-    in_language = F.lit([float(shares[x]) for x in languages])
-    ending = F.zip_with(F.coalesce("of_suffix", F.array_repeat(F.lit(0).cast("long"), n)), in_language, lambda x, all_: (x + 1) / (all_ + 2))
-    priors = (counts.join(sums("site"), "site").join(sums("suffix"), "suffix", "left")
-              .select(F.col("host").alias("_host"), F.zip_with(usual, F.when(F.col("suffix").isNotNull(), ending).otherwise(F.array_repeat(F.lit(1.0), n)),
-                                                              lambda p, s: F.log(p) + F.log(s)).alias("_prior")))
+    # How many documents declare which language, by host, site and address suffix: [language, count, language, count, ...].
+    n, numbers = len(languages), {x: i for i, x in enumerate(languages)}
+    counts = (rows.where("host is not null").groupBy("host", "declared").agg(F.count("*").alias("n"))
+              .withColumns({"site": F.substring_index("host", ".", -2), "suffix": F.when(F.col("host").contains("."), F.substring_index("host", ".", -1)),
+                            "number": F.array_position(F.lit(languages), F.col("declared")) - 1}))
+
+    def usual(key: str, *more: str) -> DataFrame:
+        sums = counts.groupBy(key, *more, "number").agg(F.sum("n").alias("n"))
+        return sums.groupBy(key, *more).agg(F.flatten(F.collect_list(F.when(F.col("number").isNotNull(), F.array("number", "n")))).alias(f"_of_{key}"))
+
+    priors = (usual("host", "site", "suffix").join(usual("site"), "site").join(usual("suffix").where("suffix is not null"), "suffix", "left")
+              .select(F.col("host").alias("_host"), "_of_host", "_of_site", "_of_suffix"))
 
     shared = table.sparkSession.sparkContext.broadcast(_trained(rows, languages))
-    start, right, wrong = np.log([(shares[x] + 1) / (total + n) for x in languages]), np.log(DECLARED_RIGHT), np.log((1 - DECLARED_RIGHT) / max(1, n - 1))
+    declaring = np.array([shares[x] for x in languages], dtype=float)
+    overall, right, wrong = (declaring + 1) / (total + n), np.log(DECLARED_RIGHT), np.log((1 - DECLARED_RIGHT) / max(1, n - 1))
+
+    def spread(pairs: np.ndarray) -> np.ndarray:
+        out = np.zeros(n)
+        out[pairs[::2]] = pairs[1::2]
+        return out
+
+    def leaning(own: np.ndarray, on: np.ndarray) -> np.ndarray:
+        return (own + PRIOR_WEIGHT * on) / (own.sum() + PRIOR_WEIGHT)
+
+    def prior(host: np.ndarray | None, site: np.ndarray | None, suffix: np.ndarray | None) -> np.ndarray:
+        """Log chance of each language on a host, and of the host's address suffix in each."""
+        if host is None:
+            return np.log(overall)
+        out = np.log(leaning(spread(host), leaning(spread(site), overall)))
+        return out if suffix is None else out + np.log((spread(suffix) + 1) / (declaring + 2))
 
     @F.pandas_udf(answer)
-    def judged(text: pd.Series, declared: pd.Series, prior: pd.Series) -> pd.DataFrame:
-        scores, lettered = np.zeros((len(text), n + 1)), np.zeros(len(text), dtype=bool)
+    def judged(text: pd.Series, declared: pd.Series, host: pd.Series, site: pd.Series, suffix: pd.Series) -> pd.DataFrame:
+        best, sure = [], []
         for first in range(0, len(text), 500):
-            found, starts = trigrams([x.encode() for x in text.iloc[first : first + 500]])
-            scores[first : first + 500] = np.add.reduceat(shared.value[found], starts, axis=0, dtype=np.float64) * TRIGRAM_WEIGHT
-            lettered[first : first + 500] = np.add.reduceat(found > 0, starts) > 0
-        for row, said, usual in zip(scores, declared, prior, strict=True):
-            row[:n] += start if usual is None else usual
-            row[n] += np.log(OTHER_PRIOR)
-            if said in languages:
-                row[:n] += wrong
-                row[languages.index(said)] += right - wrong
-                row[n] += wrong
-        chances = np.exp(scores - scores.max(axis=1, keepdims=True))
-        chances /= chances.sum(axis=1, keepdims=True)
-        best = np.where(lettered, chances.argmax(axis=1), n)
-        return pd.DataFrame({"language": [[*languages, None][i] for i in best], "confidence": np.where(lettered, chances.max(axis=1), 0), "accepted": best < n})
+            part = slice(first, first + 500)
+            found, starts = trigrams([x.encode() for x in text.iloc[part]])
+            scores = shared.value.scores(found, starts) * TRIGRAM_WEIGHT
+            for row, said, *known in zip(scores, declared.iloc[part], host.iloc[part], site.iloc[part], suffix.iloc[part], strict=True):
+                row[:n] += prior(*known)
+                row[n] += np.log(OTHER_PRIOR)
+                if said in numbers:
+                    row += wrong
+                    row[numbers[said]] += right - wrong
+            chances = np.exp(scores - scores.max(axis=1, keepdims=True))
+            chances /= chances.sum(axis=1, keepdims=True)
+            lettered = np.add.reduceat(found > 0, starts) > 0
+            best += np.where(lettered, chances.argmax(axis=1), n).tolist()
+            sure += np.where(lettered, chances.max(axis=1), 0).tolist()
+        return pd.DataFrame({"language": [[*languages, None][i] for i in best], "confidence": sure, "accepted": [i < n for i in best]})
 
     return (table.withColumns({"_host": host, "_declared": declared}).join(priors, "_host", "left")
-            .withColumn("detected", judged(text_or_empty(text_column), F.col("_declared"), F.col("_prior")))
+            .withColumn("detected", judged(text_or_empty(text_column), "_declared", "_of_host", "_of_site", "_of_suffix"))
             .select(*(F.col(f"`{c}`") for c in table.columns if c != "detected"), "detected"))
 
 
