@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlens.config import read_table
-from brokerlens.llm.common import text_or_empty
+from brokerlens.llm.common import new_folder, stored, text_or_empty
+from brokerlens.llm.main_text import text_blocks
 
 TRIGRAMS = 2**15
 #: Languages whose counts a task holds at a time, and cells of the tables that texts are scored with.
@@ -195,13 +196,30 @@ def with_language(table: DataFrame, text_column: str = "text", declared_column:
             .select(*(F.col(f"`{c}`") for c in table.columns if c != "detected"), "detected"))
 
 
+def visible_text(html: pd.Series) -> pd.Series:
+    """The text of web pages without markup, scripts and styles."""
+    return html.map(lambda page: "\n".join(text for _, text, _ in text_blocks(page)))
+
+
 def web_evidence(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """``pages`` with what web pages say about their language: ``lang`` of the markup, and ``host``."""
+    """``pages`` with what tells their language: ``text``, ``lang`` of the markup, and ``host``."""
+    html = text_or_empty(html_column)
     return pages.withColumns({
-        "lang": F.regexp_extract(text_or_empty(html_column), r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", 1),
+        "text": F.pandas_udf(visible_text, "string")(html),
+        "lang": F.nullif(F.regexp_extract(html, r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([\w-]+)""", 1), F.lit("")),
         "host": F.nullif(F.regexp_extract(text_or_empty(url_column), r"^(?:[\w+.-]+://)?([^/?#:]+)", 1), F.lit(""))})
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Language of every document, by its text, its declared language and its source."""
-    return with_language(read_table(spark, base_dir, "documents")).select("doc_id", F.col("lang").alias("declared"), "detected.*")
+    """Language of every document and every web page; ``table`` names where a row is from.
+
+    Documents are judged by their text, declared language and source, pages by their visible text,
+    markup and address. A row has the id of its own table, the other id is null.
+    """
+    docs = with_language(read_table(spark, base_dir, "documents"))
+    evidence = web_evidence(read_table(spark, base_dir, "pages")).select("page_id", "text", "lang", "host")
+    pages = with_language(stored(evidence, new_folder(spark, "page-evidence")), host_column="host")
+    rows = [found.select(F.lit(name).alias("table"), *ids, F.col("lang").alias("declared"), "detected.*") for name, found, ids in (
+        ("documents", docs, ("doc_id", F.lit(None).cast("long").alias("page_id"))),
+        ("pages", pages, (F.lit(None).cast("long").alias("doc_id"), "page_id")))]
+    return rows[0].unionByName(rows[1])
