@@ -1,6 +1,6 @@
 """Packing documents into training sequences of fixed length, best fit first, without conflicts.
 
-A sequence (bin) never holds two documents of one source or two copies of one text. Open bins are
+A sequence (bin) never holds two documents of one source or two near copies of one text. Open bins are
 ordered by the room they have left. The search for a document starts at the bin that it would fill
 best and goes on to roomier ones until a bin has no conflict; bitmaps of the sources and
 duplicate clusters in the bins let it pass over all bins that can't take the document.
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlens.config import read_table
-from brokerlens.llm.common import text_or_empty
+from brokerlens.llm.common import new_folder, stored, text_or_empty
+from brokerlens.llm.ngram_join import similarity_components
 
 CAPACITY = 8192
 #: Pieces that one task packs; what its last bins leave open is the only loss of packing in parts.
@@ -98,20 +99,24 @@ def pack(pieces: list[tuple[int, int | None, int | None]], capacity: int) -> lis
     return out
 
 
-def packed_sequences(docs: DataFrame, capacity: int = CAPACITY, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
+def packed_sequences(docs: DataFrame, capacity: int = CAPACITY, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
+                     cluster_column: str | None = None) -> DataFrame:
     """Where every document goes: sequence, place (from 0, in its sequence), doc_id, piece, start, length.
 
     Lengths count UTF-8 bytes, the tokens of a byte-level model, and one end mark per piece. A longer
     document is cut into pieces that fill a sequence each, but for the last; ``start`` is a piece's
     first byte. A null or empty text is a piece of its end mark alone. Documents without a source conflict with
-    no other source; repeated rows are copies, so they go to different sequences.
+    no other source; repeated rows are copies, so they go to different sequences. ``cluster_column`` (bigint)
+    tells which documents are near copies of each other, null for none; without it only equal texts are.
     """
     text, inside = text_or_empty(text_column), capacity - 1
+    cluster = F.col(cluster_column).cast("long") if cluster_column else F.xxhash64(text)
     pieces = (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(F.col(source_column).cast("string")).alias("hash"),
-                          F.col(source_column).isNotNull().alias("known"), F.xxhash64(text).alias("cluster"), F.octet_length(text).cast("long").alias("size"))
+                          F.col(source_column).isNotNull().alias("known"), cluster.alias("cluster"), F.octet_length(text).cast("long").alias("size"))
               .select("doc_id", F.when(F.col("known"), F.col("hash")).alias("source"), "cluster", "size",
                       F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("size") / inside), F.lit(1)).cast("int") - 1)).alias("piece"))
               .select("doc_id", "source", "cluster", "piece", (F.least(F.lit(inside), F.col("size") - F.col("piece").cast("long") * inside) + 1).cast("int").alias("length")))
+    pieces = stored(pieces, new_folder(docs.sparkSession, "packing"))  # counted and packed without working out the clusters twice
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
@@ -133,6 +138,14 @@ def packed_sequences(docs: DataFrame, capacity: int = CAPACITY, id_column: str =
     return pieces.repartition(tasks).mapInArrow(fill, LAYOUT)
 
 
+def with_class(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``class_id``, which near copies share; texts without words share one if they are equal."""
+    found = similarity_components(docs)
+    classes = found.select(F.col("text_key").alias("_key"), F.coalesce("class_id", "text_key").alias("class_id")).dropDuplicates(["_key"])
+    return docs.withColumn("_key", F.xxhash64(text_or_empty("text"))).join(classes, "_key", "left").drop("_key")
+
+
 def document_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 8,192 bytes."""
-    return packed_sequences(read_table(spark, base_dir, "documents"))
+    """Pack all documents into sequences of 8,192 bytes, near copies apart."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "source")
+    return packed_sequences(with_class(docs), cluster_column="class_id")
