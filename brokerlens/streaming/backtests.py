@@ -12,8 +12,6 @@ summaries, never over trade rows. Nothing is dropped for lateness.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,15 +37,6 @@ def _month(c: str = "trade_date") -> F.Column:
     return F.date_format(c, "yyyy-MM").alias("month")
 
 
-def _touched_filter(pairs) -> F.Column:
-    """A scan filter selecting exactly the (portfolio, month) pairs a batch touched."""
-    by_portfolio: dict = {}
-    for portfolio, month in pairs:
-        by_portfolio.setdefault(portfolio, set()).add(month)
-    terms = [(F.col("portfolio") == p) & F.col("month").isin(sorted(ms)) for p, ms in by_portfolio.items()]
-    return reduce(lambda a, b: a | b, terms)
-
-
 def _handle(root: str, capital, summary: str):
     trades_path = f"{root}/trades"
     summary_path = f"{root}/{summary}"
@@ -57,27 +46,26 @@ def _handle(root: str, capital, summary: str):
         spark = batch.sparkSession
         landed = batch.select("*", _month(), F.lit(batch_id).alias("batch_id")).persist()
         try:
+            if landed.isEmpty():
+                return
             ordered = (landed.repartitionByRange("portfolio", "month", "trade_date", "line_no")
                        .sortWithinPartitions("portfolio", "month", "trade_date", "line_no"))
             (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("portfolio", "batch_id").parquet(trades_path))
-            # one row per (portfolio, month) the batch holds: a handful per live batch
-            pairs = [(r.portfolio, r.month) for r in landed.select(*MONTH).distinct().collect()]
         finally:
             landed.unpersist()
-        if not pairs:
-            return
-        month_trades = spark.read.parquet(trades_path).where(_touched_filter(pairs)).drop("batch_id")
+        # the (portfolio, month) pairs of this batch, a table since a first run may touch very many
+        touched = spark.read.parquet(trades_path).where(F.col("batch_id") == batch_id).select(*MONTH).distinct()
+        month_trades = spark.read.parquet(trades_path).join(touched, list(MONTH), "left_semi").drop("batch_id")
         sized = equity.size_trades(month_trades, capital)
         if summary == "buckets":
             fresh = equity.bucket_stats(equity.bucketed(sized)).withColumn("month", _month())
         else:
             fresh = equity.day_stats(sized).withColumn("month", _month())
-        portfolios = sorted({p for p, _ in pairs})
         old = read_if_exists(spark, summary_path)
         if old is not None:
-            kept = (old.where(F.col("portfolio").isin(portfolios))
-                    .join(spark.createDataFrame(pairs, "portfolio string, month string"), list(MONTH), "left_anti"))
+            kept = (old.join(touched.select("portfolio"), "portfolio", "left_semi")
+                    .join(touched, list(MONTH), "left_anti"))
             fresh = kept.unionByName(fresh)
             # the new summary set replaces partitions it was partly read from
             ensure_checkpoint_dir(spark)

@@ -41,15 +41,14 @@ def _handle(root: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch.isEmpty():
+            return
         overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), staged_path,
                              "file_name", "batch_id")
         staged = spark.read.parquet(staged_path)
-        # the files this batch touched: partition values, so the scan lists only their folders
-        files = [r.file_name for r in
-                 staged.where(F.col("batch_id") == batch_id).select("file_name").distinct().collect()]
-        if not files:
-            return
-        current = latest_rows(staged.where(F.col("file_name").isin(files)))
+        # the files this batch touched, a table since a first run may touch very many
+        files = spark.read.parquet(staged_path).where(F.col("batch_id") == batch_id).select("file_name").distinct()
+        current = latest_rows(staged.join(files, "file_name", "left_semi"))
         # per-file manifest: a file whose new rows yield no payout rows drops its old ones
         replace_by_key(wb.payout_ledger(current), current.select("file_name"), ledger_path, "file_name")
         overwrite_partitions(wb.sheet_audit(current, (wb.MULTI_SHEET,)), audit_path, "file_name")

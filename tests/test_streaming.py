@@ -80,6 +80,15 @@ def test_daily_summary_in_stages(spark, source, scratch):
                   backtests.daily_summary, ["portfolio", "trade_date"], chunks, out)
 
 
+def test_first_run_over_many_portfolios(spark, source, scratch):
+    """A backlog of 1,500 portfolios comes as one batch."""
+    target, out = os.path.join(scratch, "stream_many_in"), os.path.join(scratch, "stream_many_out")
+    rows = [(f"p{i}.csv", 1, "2024-01-02", "True", "A", "10", "1", None, None) for i in range(1500)]
+    schema = "file_name string, line_no long, Loop_Date string, Operou_Dia string, Ativo string, Gatilho_Dia string, PNL string, Rastreador string, Alvo string"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(target, "backtest_rows.parquet"))
+    assert stream_portfolio_overview(spark, target, output_dir=out).count() == 1500
+
+
 def test_workbooks_in_stages(spark, source, scratch):
     """Files arrive in several parts; a sheet's header may come before its data rows."""
     target, out = os.path.join(scratch, "stream_wb_in"), os.path.join(scratch, "stream_wb_out")
