@@ -43,6 +43,11 @@ def test_main_text_of_pages(spark):
     assert len(rows) == 4 and rows[2].text == rows[3].text == "" and all(r.n_chars == len(r.text) for r in rows.values())
 
 
+def test_text_after_a_self_closed_drawing_stays():
+    page = """<p>one</p><svg class="a>b" href='#x'/><p>two <svg/> three</p><svg viewBox="0 0 1 1"><text>no</text></svg><p>four</p><svg><path d="M0 0"/><text>no</text></svg>"""
+    assert [text for _, text, _ in main_text.text_blocks(page)] == ["one", "two three", "four"]
+
+
 def test_labelled_pages_are_made_of_blocks():
     assert all([*main_text.text_blocks(page)] for page in labelled_pages.PAGES)
 
