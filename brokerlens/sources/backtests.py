@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brokerlens.functions.trading import (
@@ -26,32 +26,50 @@ BACKTEST_OPTIONAL = ("Rastreador", "Alvo")
 AMOUNT_TYPE = "decimal(24,6)"
 
 
-def read_backtest_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read UTF-8 backtest log CSVs (header row, all values as text) as staged lines.
+def _numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """(file_name, line_no, line) of all lines that aren't blank; a log's header has line_no 0.
 
-    Returns ``file_name``, ``line_no`` (1.. in file order) and every column of the logs.
     Line numbers come from a two-level count that never puts a whole file in one
     task: rows are numbered within each file split, then each split is offset by the
-    row counts of the file's earlier splits (one small row per split). Logs whose headers
-    differ from each other fail the read, as their columns would be mixed up.
+    row counts of the file's earlier splits (one small row per split).
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("enforceSchema", False).option("encoding", "UTF-8").csv(paths if isinstance(paths, str) else list(paths)))
-    cols = raw.columns
-    staged = raw.select(
+    staged = spark.read.option("lineSep", "\n").text(paths if isinstance(paths, str) else list(paths)).select(
         F.url_decode(F.replace(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1), F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
-        *[F.col(f"`{c}`") for c in cols],
-    )
+        F.regexp_replace("value", r"\r$", "").alias("line"),
+    ).where(F.trim("line") != "")
     in_split = Window.partitionBy("file_name", "_block").orderBy("_seq")
     numbered = staged.withColumn("_n", F.row_number().over(in_split))
     splits = numbered.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
     return (numbered.join(splits.select("file_name", "_block", "_offset"), ["file_name", "_block"])
-            .select("file_name", (F.col("_offset") + F.col("_n")).cast("bigint").alias("line_no"),
-                    *[F.col(f"`{c}`") for c in cols]))
+            .select("file_name", (F.col("_offset") + F.col("_n") - 1).cast("bigint").alias("line_no"), "line"))
+
+
+def _cells(line: str, width: int) -> Column:
+    """The first ``width`` fields of a CSV line; missing and empty ones are null."""
+    fields = F.from_csv(F.col(line), ", ".join(f"c{i} string" for i in range(width)), {"escape": '"', "maxColumns": str(width + 20_480)})
+    return F.transform(F.array(*(fields[f"c{i}"] for i in range(width))), lambda x: F.nullif(x, F.lit("")))
+
+
+def read_backtest_csv(spark: SparkSession, paths: str | Sequence[str], required: Sequence[str] = ()) -> DataFrame:
+    """Read UTF-8 backtest log CSVs (header row, all values as text) as staged lines.
+
+    Returns ``file_name``, ``line_no`` (1.. in file order) and the known log columns. Each log is
+    read by its own header, so column orders may differ; a column that a log lacks is null, others
+    are left out. Logs whose header lacks one of ``required`` give no rows.
+    """
+    lines = _numbered_lines(spark, paths)
+    headers = lines.where("line_no = 0").select("file_name", F.regexp_replace("line", "^\ufeff", "").alias("header"))
+    width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+    names = headers.select("file_name", _cells("header", width).alias("_names"))
+    for column in required:
+        names = names.where(F.array_contains("_names", column))
+    columns = ("Loop_Date", "Operou_Dia", "Ativo", "Gatilho_Dia", "PNL", *BACKTEST_OPTIONAL)
+    return (lines.where("line_no > 0").join(names, "file_name").withColumn("_cells", _cells("line", width))
+            .select("file_name", "line_no", *(F.get("_cells", F.array_position("_names", F.lit(c)).cast("int") - 1).alias(c) for c in columns)))
 
 
 def clean_cells(raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:

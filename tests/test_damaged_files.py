@@ -5,8 +5,6 @@ from __future__ import annotations
 import io
 import zipfile
 
-import pytest
-
 from brokerlens.sources.backtests import read_backtest_csv
 from brokerlens.sources.xlsx import decode_workbook
 
@@ -17,11 +15,14 @@ def test_log_names_keep_spaces_and_plus_signs(spark, tmp_path):
     assert {(r.file_name, r.line_no, r.Ativo) for r in rows} == {("my log+1.csv", 1, "A"), ("my log+1.csv", 2, "B")}
 
 
-def test_logs_with_other_column_orders_are_refused(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("Ativo,PNL\nA,1\n")
-    (tmp_path / "b.csv").write_text("PNL,Ativo\n1,A\n")
-    with pytest.raises(Exception, match="(?i)header"):
-        read_backtest_csv(spark, str(tmp_path)).collect()
+def test_each_log_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Ativo,PNL,Operou_Dia\nA,1,True\n")
+    (tmp_path / "b.csv").write_bytes('\ufeffObs,PNL,Operou_Dia,Ativo\r\n\r\n"x, ""y""", 2,NA,"B, ""b"""\r\nz,3,\r\n'.encode())
+    (tmp_path / "c.csv").write_text("PNL,Ativo\n4,C\n")
+    (tmp_path / "d.csv").write_text("PNL,Operou_Dia\n")
+    rows = read_backtest_csv(spark, str(tmp_path), required=["Operou_Dia"]).collect()
+    assert sorted((r.file_name, r.line_no, r.Ativo, r.PNL, r.Operou_Dia, r.Alvo) for r in rows) == [
+        ("a.csv", 1, "A", "1", "True", None), ("b.csv", 1, 'B, "b"', " 2", "NA", None), ("b.csv", 2, None, "3", None, None)]
 
 
 def test_broken_archive_gives_a_marker_row():
