@@ -14,74 +14,89 @@ tokens at any scale, and a token that very many documents share is split over as
 
 from __future__ import annotations
 
-import string
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from brokerlens.config import read_table
+from brokerlens.llm.byte_bpe import PATTERN, read_ranks
 from brokerlens.llm.common import counted, new_folder, stored, text_or_empty, tokenizer_path
+from brokerlens.llm.shingles import mix
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+RANK_FILE = "byte_bpe_50k.tiktoken"
 CAPACITY, END_ID = 2048, 1
 #: Token ids are kept in two bytes.
 VOCABULARY = 2**16
 SHARD_TOKENS = 2**21
-MOST_WORDS = 400_000
+#: Texts are encoded in portions of about this many characters.
+PORTION = 2**22
 #: BM25's usual constants: how soon repeats of a token stop to count, and how much a document's length does.
 K1, B = 1.2, 0.75
-_UNEVEN_SPACE = regex.compile(r"\s\s|[^\S \n]")
+#: White space other than the space and the line feed.
+OTHER_SPACE = frozenset(c for c in map(chr, range(0x3001)) if c.isspace()) - {" ", "\n"}
+BASE = 0x9E3779B97F4A7C15
+BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-class TokenEncoder(dict):
-    """Ids of texts by a byte-level BPE tokenizer, as unsigned 16-bit integers; words are remembered.
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length says."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
-    The tokenizer never joins what single spaces or line feeds part, so words can be looked up one by
-    one. Texts with other white space go to the tokenizer as a whole.
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each stretch of bytes; the stretches lie one after another."""
+    if not len(starts):
+        return np.zeros(0, dtype=np.uint64)
+    powers = np.full(len(data), BASE, dtype=np.uint64)
+    powers = np.multiply.accumulate(powers, out=powers)
+    sums = np.add.reduceat(BYTE_VALUES[data] * powers, starts)
+    np.multiply.accumulate(np.full(len(data), pow(BASE, -1, 2**64), dtype=np.uint64), out=powers)
+    return mix(mix(sums * powers[starts]) + lengths.astype(np.uint64))
+
+
+class TokenEncoder:
+    """Ids of many texts at once by a byte-level BPE vocabulary, as unsigned 16-bit integers.
+
+    The split pattern never joins what single spaces or line feeds part. So each distinct word of the
+    texts is encoded once, all of them in one string, and the texts are put together from their ids. Words are
+    told apart by 64-bit hashes. Texts with other white space are encoded as a whole.
     """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.tokenize, self.spell = self.tokenizer.model.tokenize, ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-
-    def _whole(self, text: str) -> bytes:
-        return array("H", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        """``word`` begins with a line feed, or else stands after a space."""
-        letters = word.rstrip(string.punctuation)
-        if word.startswith("\n"):
-            ids = self._whole(word)
-        elif letters.isalpha() and max(letters) < "ɐ":
-            if letters != word:
-                ids = self[letters] + self._whole(word[len(letters) :])
-            else:
-                ids = array("H", [t.id for t in self.tokenize(self.spell(" " + word)[0][0])]).tobytes()
-        else:
-            ids = self._whole(" " + word)
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
-        if len(self) >= MOST_WORDS:
-            self.clear()
-        if _UNEVEN_SPACE.search(text):
-            ids = self._whole(text)
-        else:
-            first, *rest = text.replace("\n", " \n").split(" ")
-            ids = self._whole(first) + b"".join(map(self.__getitem__, rest))
-        return np.frombuffer(ids, dtype=np.uint16)
+        ranks = read_ranks(path)
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.opens = np.zeros(VOCABULARY, dtype=bool)
+        self.opens[[rank for token, rank in ranks.items() if token[:1] in (b" ", b"\n")]] = True
+
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.encoding.encode_ordinary(text), dtype=np.uint16)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        # A line feed before each text gives its first word the form of the others; its id is left out below.
+        data = [f"\n{text}".encode() for text in texts]
+        joined = np.frombuffer(b"".join(data), dtype=np.uint8)
+        starts = np.flatnonzero((joined == 0x20) | (joined == 0x0A))
+        sizes = np.diff(np.append(starts, len(joined)))
+        bounds = np.searchsorted(starts, np.cumsum([0, *map(len, data)]))
+        uneven = np.add.reduceat(sizes == 1, bounds[:-1]) > 0 if texts else []
+        everything = "".join(texts)
+        found = [c for c in OTHER_SPACE if c in everything]
+
+        _, first, used = np.unique(word_hashes(joined, starts, sizes), return_index=True, return_inverse=True)
+        ids = self._whole(joined[spans(starts[first], sizes[first])].tobytes().decode())
+        opening = np.flatnonzero(self.opens[ids])
+        lengths = np.diff(np.append(opening, len(ids)))
+        ids, ends = ids[spans(opening[used], lengths[used])], np.append(0, np.cumsum(lengths[used]))[bounds].tolist()
+        return [self._whole(text) if odd or any(c in text for c in found) else ids[start + 1 : end]
+                for text, odd, start, end in zip(texts, uneven, ends, ends[1:], strict=False)]
 
 
 _ENCODERS: dict[str, TokenEncoder] = {}
@@ -106,7 +121,7 @@ def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _weights(uses: np.ndarray, lengths: np.ndarray, mean: float, rarity: np.ndarray) -> np.ndarray:
-    return (rarity * uses * (K1 + 1) / (uses + K1 * (1 - B + B * lengths / mean))).astype(np.float32)
+    return rarity * uses * (K1 + 1) / (uses + K1 * (1 - B + B * lengths / mean))
 
 
 class Index:
@@ -124,11 +139,11 @@ class Index:
 
     def scores(self, ids: np.ndarray) -> np.ndarray:
         """The BM25 score of every document for the distinct tokens of ``ids``."""
-        tokens = np.flatnonzero(np.bincount(ids, minlength=VOCABULARY))
-        first, last = self.places[tokens], self.places[tokens + 1]
-        sizes = last - first
-        at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        return np.bincount(self.documents[at], weights=self.weights[at], minlength=self.size)
+        tokens = np.unique(ids).astype(np.int64)
+        lists = [slice(a, b) for a, b in zip(self.places[tokens].tolist(), self.places[tokens + 1].tolist(), strict=True) if a < b]
+        if not lists:
+            return np.zeros(self.size)
+        return np.bincount(np.concatenate([self.documents[x] for x in lists]), np.concatenate([self.weights[x] for x in lists]), self.size)
 
 
 def fill_sequences(ids: np.ndarray, starts: np.ndarray, index: Index, capacity: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -169,7 +184,7 @@ def fill_sequences(ids: np.ndarray, starts: np.ndarray, index: Index, capacity:
 
 
 def lexical_sequences(docs: DataFrame, capacity: int = CAPACITY, id_column: str = "doc_id", text_column: str = "text",
-                      tokenizer_file: str | None = None, end_id: int = END_ID) -> DataFrame:
+                      rank_file: str | None = None, end_id: int = END_ID) -> DataFrame:
     """Which sequence each piece of each document goes to: doc_id, start (its document's ids before it), length,
     ids_crc32 (of its ids as little-endian unsigned 32-bit integers), doc_tokens, sequence_id and offset there.
 
@@ -180,14 +195,19 @@ def lexical_sequences(docs: DataFrame, capacity: int = CAPACITY, id_column: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Whole sequences of long documents, and every document's rest with its ids."""
-        file = tokenizer_path(tokenizer_file, TOKENIZER_FILE)
+        file = tokenizer_path(rank_file, RANK_FILE)
         encoder = _ENCODERS[file] = _ENCODERS.get(file) or TokenEncoder(file)
         sequence, end = TaskContext.get().partitionId() << 33, np.array([end_id], dtype=np.uint16)
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                rows = []
-                for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(first, 500).columns), strict=True):
-                    ids = np.append(encoder.encode(text), end)
+            first = 0
+            while first < batch.num_rows:
+                rows, texts, size = [], [], 0
+                while first + len(texts) < batch.num_rows and size < PORTION:
+                    texts.append(batch[1][first + len(texts)].as_py())
+                    size += len(texts[-1])
+                doc_ids, first = batch[0][first : first + len(texts)].to_pylist(), first + len(texts)
+                for doc_id, ids in zip(doc_ids, encoder.encode(texts), strict=True):
+                    ids = np.append(ids, end)
                     for start in range(0, len(ids), capacity):
                         part = ids[start : start + capacity]
                         full = len(part) == capacity

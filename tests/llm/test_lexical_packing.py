@@ -30,9 +30,10 @@ def test_ids_are_those_of_the_tokenizer(spark):
     parts = [" ", " ", " ", "\n", "\t", "  ", "a", "The", "don't", "x's", "'", "…", ".", ",", "!?", "42", "é", "ß", "Ünter", "中文", "\U0001f600", " ", "_", "<|endoftext|>", "\x00", "ǆ", "́", "ª", "\x1c", "\x85"]
     texts = ["".join(made.choices(parts, k=made.randint(0, 12))) for _ in range(20_000)]
     texts += [r.text or "" for r in spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("text").collect()]
-    encoder = TokenEncoder(FILE)
-    for text, ids in zip(texts, plain_ids(texts), strict=True):
-        assert encoder.encode(text).tolist() == ids[:-1], repr(text)
+    found = TokenEncoder(FILE.replace("json", "tiktoken")).encode(texts)
+    for text, own, ids in zip(texts, found, plain_ids(texts), strict=True):
+        assert own.tolist() == ids[:-1], repr(text)
+    assert TokenEncoder(FILE.replace("json", "tiktoken")).encode([]) == []
 
 
 def check(docs, capacity):
