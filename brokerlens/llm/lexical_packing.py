@@ -253,7 +253,7 @@ def lexical_sequences(docs: DataFrame, capacity: int = CAPACITY, id_column: str
 
     shards = max(1, -(-tokens // SHARD_TOKENS))
     related = rests.select("doc_id", "start", "doc_tokens", "ids").mapInArrow(place, "doc_id long, start long, doc_tokens long, ids binary, topic long")
-    order = ["topic", "doc_id", "ids"]
+    order = ["topic", "doc_id", F.xxhash64("ids")]
     packed = related.repartitionByRange(shards, *order).sortWithinPartitions(*order).mapInArrow(fill, PIECES)
     return pieces.where("ids is null").drop("ids").unionByName(packed)
 
