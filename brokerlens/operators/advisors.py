@@ -20,7 +20,7 @@ from brokerlens.functions.amounts import (
     round_money,
     sum0,
 )
-from brokerlens.operators.ranking import ordered_position
+from brokerlens.operators.ranking import ordered_position, position_within
 from brokerlens.functions.formatting import (
     format_count,
     format_metric_amount,
@@ -231,6 +231,66 @@ def advisor_comparison(ledger: DataFrame, n: int = 10, scored: int = 5) -> DataF
     )
 
 
+#: What the leading advisors can be compared by: the measure's name and its column.
+COMPARISON_MEASURES = {"revenue": "commission", "profit": "company_profit", "margin": "margin_pct", "transactions": "transactions"}
+
+
+def leaders_by_measure(ledger: DataFrame, n: int = 10, scored: int = 5, measures=COMPARISON_MEASURES) -> DataFrame:
+    """The ``n`` advisors with the greatest value of each measure, compared as in :func:`advisor_comparison`.
+
+    Amounts are ordered as decimals, margins as doubles, nulls last, ties by advisor; each task keeps
+    its own ``n`` per measure before anything is shuffled.
+    """
+    per = _named_advisors(ledger).groupBy("advisor").agg(
+        sum0("commission", SUM_TYPE).alias("commission"), sum0("company_profit", SUM_TYPE).alias("company_profit"),
+        sum0("advisor_payout", SUM_TYPE).alias("advisor_payout"), F.count("period_key").alias("periods"), F.count(F.lit(1)).alias("transactions"))
+    per = per.withColumn("average", ratio("commission", "periods")).withColumn("margin_pct", margin_pct("company_profit", "commission"))
+    exact = {m: F.lit(None) if c == "margin_pct" else F.col(c) for m, c in measures.items()}
+    order = F.explode(F.array(*(F.struct(F.lit(m).alias("measure"), exact[m].cast(SUM_TYPE).alias("amount"),
+                                         F.when(F.lit(c == "margin_pct"), F.col("margin_pct")).alias("share")) for m, c in measures.items())))
+    place = Window.partitionBy("measure").orderBy(F.col("amount").desc_nulls_last(), F.col("share").desc_nulls_last(), "advisor")
+    top = (per.withColumn("_by", order).select("*", "_by.measure", "_by.amount", "_by.share")
+           .withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= n))
+    whole = Window.partitionBy("measure")
+
+    def score(c: str):
+        return F.when(F.col("rank") <= scored, pct(F.col(c), F.max(c).over(whole)))
+
+    return top.select("measure", "rank", "advisor", "commission", "company_profit", "advisor_payout", "periods", "average", "margin_pct",
+                      score("commission").alias("commission_score"), score("company_profit").alias("profit_score"),
+                      score("advisor_payout").alias("payout_score"), score("average").alias("average_score"),
+                      F.when((F.col("rank") <= scored) & F.col("margin_pct").isNotNull(),
+                             F.least(F.lit(100.0), F.greatest(F.lit(0.0), F.col("margin_pct")))).alias("margin_score"))
+
+
+def yearly_ranking(ledger: DataFrame, advisors=None) -> DataFrame:
+    """Per calendar year and advisor: totals, rank by commission, share of the year, and the rank the year before.
+
+    ``advisors`` keeps only these before anything is computed; None or empty keeps all.
+    """
+    rows = _named_advisors(ledger).where(F.col("period_date").isNotNull())
+    if advisors:
+        rows = rows.where(F.col("advisor").isin(list(advisors)))
+    per = rows.groupBy(F.col("period_year").alias("year"), "advisor").agg(
+        *(sum0(c, SUM_TYPE).alias(c) for c in ("commission", "advisor_payout", "company_profit")), F.count(F.lit(1)).alias("transactions"))
+    ranked = position_within(per, ["year"], [F.col("commission").desc(), F.col("advisor").asc()], "rank").withColumn("rank", F.col("rank").cast("int"))
+    years = ranked.groupBy("year").agg(F.sum("commission").alias("_whole"))
+    before = ranked.select((F.col("year") + 1).alias("year"), "advisor", F.col("rank").alias("previous_rank"))
+    return ranked.join(years, "year").join(before, ["year", "advisor"], "left").select(
+        "year", "advisor", "rank", "previous_rank", "commission", "advisor_payout", "company_profit", "transactions",
+        margin_pct("company_profit", "commission").alias("margin_pct"), pct("commission", "_whole").alias("share_pct"))
+
+
+def duplicate_lines(ledger: DataFrame) -> DataFrame:
+    """Lines that landed more than once, and what their extra copies overstate in commission and payout."""
+    def excess(c: str, name: str):
+        return ((F.count(F.lit(1)) - 1) * F.coalesce(F.max(c), F.lit(0))).cast(SUM_TYPE).alias(name)
+
+    return ledger.groupBy("line_id").agg(
+        F.max("advisor").alias("advisor"), F.max("period_key").alias("period_key"), F.count(F.lit(1)).alias("copies"),
+        excess("commission", "excess_commission"), excess("advisor_payout", "excess_payout")).where("copies > 1")
+
+
 def executive_kpis(scope: DataFrame) -> DataFrame:
     """Firm-wide headline figures over the rows in scope, null advisors included."""
     return scope.agg(

@@ -23,6 +23,27 @@ def filter_periods(ledger: DataFrame, periods=None) -> DataFrame:
     return ledger.where(F.col("period_key").isin(list(periods))) if periods else ledger
 
 
+def totals_by_choice(ledger: DataFrame, choices: DataFrame | None = None, advisors=None) -> DataFrame:
+    """Payout totals under many choices of periods at once: overall, per distributor and per advisor.
+
+    ``choices`` (choice, period_date) says which accounting months each choice takes; they may overlap. Without
+    it every calendar year is a choice. Months are matched by date, so every spelling of a period counts. The rows are read once, whatever the number of choices, and
+    summed per month first; ``advisors`` keeps only these before that. Rows without a valid period are in no choice.
+    """
+    rows = ledger.where(F.col("advisor").isin(list(advisors))) if advisors else ledger
+    amounts = ("commission", "tax", "advisor_payout", "company_profit")
+    months = (rows.where(F.col("period_date").isNotNull()).groupBy("period_date", "distributor", "advisor")
+              .agg(F.count(F.lit(1)).alias("rows"), *(F.sum(c).alias(c) for c in amounts)))
+    level = F.grouping_id()
+    chosen = months.join(choices, "period_date") if choices is not None else months.withColumn("choice", F.year("period_date"))
+    sums = chosen.groupingSets(
+        [["choice"], ["choice", "distributor"], ["choice", "advisor"]], "choice", "distributor", "advisor").agg(
+        level.alias("_level"), F.sum("rows").alias("rows"), *(sum0(c, MONEY).alias(c) for c in amounts))
+    grouping = F.when(F.col("_level") == 3, "all").when(F.col("_level") == 1, "distributor").otherwise("advisor")
+    name = F.when(F.col("_level") == 3, "").when(F.col("_level") == 1, F.col("distributor")).otherwise(F.col("advisor"))
+    return sums.select("choice", grouping.alias("grouping"), name.alias("name"), "rows", *amounts).where(F.col("name").isNotNull())
+
+
 def payout_kpis(ledger: DataFrame) -> DataFrame:
     """Total commission, tax, payout and profit; rows without advisor or period count too."""
     return ledger.agg(

@@ -23,7 +23,7 @@ opening loss is not a drawdown; drawdown percentages are of the capital.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerlens.functions.trading import lot_size
@@ -57,8 +57,9 @@ def bucketed(sized: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     return withc.withColumn("_m", F.max("_c").over(w))
 
 
-def bucket_stats(bucketed: DataFrame) -> DataFrame:
-    """Level 2: each bucket's sum ``_S``, running-sum range ``_M``/``_L``, deepest ``_D``, trades ``_n``.
+def bucket_stats(bucketed: DataFrame, *more: Column) -> DataFrame:
+    """Level 2: each bucket's sum ``_S``, running-sum range ``_M``/``_L``, deepest ``_D``, trades ``_n``,
+    and ``more`` aggregates if given.
 
     Grouped on the keys the level-1 window already partitioned by, so no shuffle.
     """
@@ -68,6 +69,7 @@ def bucket_stats(bucketed: DataFrame) -> DataFrame:
         F.min("_c").cast(MONEY).alias("_L"),
         F.min(F.col("_c") - F.col("_m")).cast(MONEY).alias("_D"),
         F.count(F.lit(1)).alias("_n"),
+        *more,
     )
 
 
@@ -229,3 +231,56 @@ def daily_statistics(daily: DataFrame) -> DataFrame:
         (F.col("winning_days") / F.col("days") * 100).alias("day_win_rate_pct"),
         "mean_trades_per_day", "best_day_pnl",
     )
+
+
+def drawdown_episodes(trades: DataFrame, capital=DEFAULT_CAPITAL, lot=DEFAULT_LOT,
+                      block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Every unbroken run of trades below the peak, numbered from 1 within its portfolio.
+
+    A run may cross any number of buckets. Each bucket cuts out its own pieces of runs; the last
+    drawdown of the bucket before tells whether its first piece goes on with a run or begins one. The
+    runs begun in earlier buckets, summed over one row per bucket, then number the pieces, and
+    the pieces of a run are merged. ``recovery_date`` is the day of the trade after the run, null if there is none.
+    """
+    rows = bucketed(size_trades(trades, capital, lot), block)
+    in_order = Window.partitionBy("portfolio").orderBy("trade_date", "_blk")
+    carried = carry(bucket_stats(rows))
+    last = F.col("_offset") + F.col("_S") - F.greatest("_prior", F.col("_offset") + F.col("_M"))
+    buckets = carried.select(*BUCKET, "_offset", "_prior", F.lag(last, 1, 0).over(in_order).alias("_before"),
+                             F.lead("trade_date").over(in_order).alias("_next"))
+    inside = Window.partitionBy(*BUCKET).orderBy("line_no")
+    peak = F.greatest("_prior", F.col("_offset") + F.col("_m")).cast(MONEY)
+    run = (rows.join(buckets, list(BUCKET)).select(*BUCKET, "line_no", "_before", "_next", peak.alias("_peak"),
+                                                   (F.col("_offset") + F.col("_c") - peak).cast(MONEY).alias("_down"))
+           .withColumn("_starts", (F.col("_down") < 0) & (F.coalesce(F.lag("_down").over(inside), "_before") >= 0))
+           .withColumn("_after", F.coalesce(F.lead("trade_date").over(inside), "_next"))
+           .withColumn("_run", F.count_if("_starts").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    # At most one piece per run and bucket; all trades of a bucket are of one day.
+    pieces = run.where(F.col("_down") < 0).groupBy(*BUCKET, "_run").agg(
+        F.max("_peak").alias("peak"), F.min("_down").alias("depth"), F.count(F.lit(1)).alias("trades"), F.max_by("_after", "line_no").alias("_after"))
+    begun = (pieces.groupBy(*BUCKET).agg(F.max("_run").alias("_runs"))
+             .select(*BUCKET, F.coalesce(F.sum("_runs").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_earlier")))
+    merged = (pieces.join(begun, list(BUCKET)).groupBy("portfolio", (F.col("_earlier") + F.col("_run")).alias("episode")).agg(
+        F.max("peak").alias("peak"), F.min("trade_date").alias("start_date"), F.min(F.struct("depth", "trade_date")).alias("_trough"),
+        F.max_by("_after", F.struct("trade_date", "_blk")).alias("recovery_date"), F.sum("trades").alias("trades")))
+    return merged.select("portfolio", "episode", (F.lit(capital).cast(MONEY) + F.col("peak")).cast(MONEY).alias("peak"), "start_date", F.col("_trough.trade_date").alias("trough_date"), "recovery_date",
+                         F.col("_trough.depth").alias("depth"), "trades", F.datediff("recovery_date", "start_date").alias("days"))
+
+
+def trade_selections(trades: DataFrame, capital=DEFAULT_CAPITAL, lot=DEFAULT_LOT,
+                     block: int = DEFAULT_BLOCK) -> DataFrame:
+    """What each portfolio would have earned trading one asset only, or in one month only.
+
+    Each trade belongs to two selections, its asset's and its month's. A selection is valued like
+    a portfolio of its own, with its own balance and peak, so one pass values all of them.
+    """
+    chosen = F.explode(F.array(
+        F.struct(F.lit("asset").alias("selection"), F.col("asset").alias("value")),
+        F.struct(F.lit("month").alias("selection"), F.date_format("trade_date", "yyyy-MM").alias("value"))))
+    sized = size_trades(trades, capital, lot).select("portfolio", "trade_date", "line_no", "unit_pnl", "trade_pnl", chosen.alias("_chosen"))
+    own = sized.withColumn("portfolio", F.struct("portfolio", "_chosen.selection", "_chosen.value"))
+    buckets = carry(bucket_stats(bucketed(own, block), F.count_if(F.col("unit_pnl") > 0).alias("_wins")))
+    wins = buckets.groupBy("portfolio").agg(F.sum("_wins").alias("_wins"))
+    return overview_from_buckets(buckets, capital).join(wins, "portfolio").select(
+        "portfolio.portfolio", "portfolio.selection", "portfolio.value", "trades", "total_pnl", "final_balance", "return_pct",
+        "max_drawdown", (F.col("_wins") / F.col("trades") * 100).alias("win_rate_pct"))

@@ -20,7 +20,7 @@ from brokerlens.config import ensure_checkpoint_dir
 _PART_SHIFT = 33
 
 
-def ordered_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def ordered_position(df: DataFrame, order: Sequence[Column], name: str = "position", kind: str = "int") -> DataFrame:
     """``df`` with ``name`` = 1, 2, … following ``order``, which must be a total order."""
     ensure_checkpoint_dir(df.sparkSession)
     sorted_rows = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
@@ -31,5 +31,18 @@ def ordered_position(df: DataFrame, order: Sequence[Column], name: str = "positi
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
     placed = located.join(F.broadcast(offsets), "_part")
-    return (placed.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+    return (placed.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast(kind))
             .drop("_id", "_part", "_local", "_offset"))
+
+
+def position_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:
+    """``df`` with ``name`` = 1, 2, … (bigint) within each group of ``groups``, following ``order``.
+
+    A group may hold any share of the rows: all rows are put into one order, groups one after
+    another, and each group's first place there is taken off. Null keys form a group; ``order``
+    must be a total order within a group.
+    """
+    placed = ordered_position(df, [*(F.col(g).asc_nulls_last() for g in groups), *order], "_place", "bigint")
+    first = placed.groupBy(*(F.col(g).alias(f"_{g}") for g in groups)).agg(F.min("_place").alias("_first"))
+    same = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups]
+    return placed.join(first, same).withColumn(name, F.col("_place") - F.col("_first") + 1).drop("_place", "_first", *(f"_{g}" for g in groups))

@@ -15,6 +15,7 @@ from brokerlens.functions.formatting import format_count, format_money
 from brokerlens.functions.trading import strategy_family, trade_direction
 from brokerlens.operators import equity, trades as tr
 from brokerlens.operators.approx import approx_asset_pnl_quantiles as _approx_asset_pnl_quantiles
+from brokerlens.operators.correlation import portfolio_correlation as _portfolio_correlation
 from brokerlens.sources.backtests import (
     filter_trades,
     kept_lines,
@@ -98,6 +99,21 @@ def portfolio_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     return equity.portfolio_overview(trades(spark, base_dir), CAPITAL)
 
 
+def drawdown_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every losing stretch of each portfolio: its peak, how deep it fell, and when it recovered."""
+    return equity.drawdown_episodes(trades(spark, base_dir), CAPITAL)
+
+
+def trade_selection_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each portfolio would have earned and risked trading only one asset, or only in one month."""
+    return equity.trade_selections(trades(spark, base_dir), CAPITAL)
+
+
+def portfolio_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How alike each pair of portfolios moves from day to day."""
+    return _portfolio_correlation(equity.daily_summary(trades(spark, base_dir), CAPITAL))
+
+
 def monthly_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     return equity.monthly_returns(trades(spark, base_dir), CAPITAL).orderBy("portfolio", "month")
 

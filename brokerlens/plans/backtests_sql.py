@@ -124,6 +124,34 @@ SELECT portfolio, COUNT(*) AS trades, CAST(50000 + SUM(trade_pnl) AS DECIMAL(38,
 FROM dd GROUP BY portfolio
 """
 
+DRAWDOWN_EPISODES_SQL = WITH_CURVE + """,
+marked AS (
+  SELECT *, balance - peak AS down, LEAD(trade_date) OVER w AS after,
+         COUNT(*) FILTER (WHERE balance = peak) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS highs
+  FROM dd WINDOW w AS (PARTITION BY portfolio ORDER BY trade_date, line_no)
+)
+SELECT portfolio, row_number() OVER (PARTITION BY portfolio ORDER BY highs) AS episode, MAX(peak) AS peak, MIN(trade_date) AS start_date,
+       arg_min(trade_date, (down, trade_date, line_no)) AS trough_date, arg_max_null(after, (trade_date, line_no)) AS recovery_date,
+       CAST(MIN(down) AS DECIMAL(38,6)) AS depth, COUNT(*) AS trades,
+       CAST(arg_max_null(after, (trade_date, line_no)) - MIN(trade_date) AS INTEGER) AS days
+FROM marked WHERE down < 0 GROUP BY portfolio, highs
+"""
+
+TRADE_SELECTION_OVERVIEW_SQL = WITH_TRADES + """,
+chosen AS (
+  SELECT *, 'asset' AS selection, asset AS value FROM trades
+  UNION ALL SELECT *, 'month', strftime(trade_date, '%Y-%m') FROM trades
+),
+sums AS (SELECT *, SUM(trade_pnl) OVER w AS total FROM chosen
+         WINDOW w AS (PARTITION BY portfolio, selection, value ORDER BY trade_date, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+peaks AS (SELECT *, MAX(total) OVER w AS highest FROM sums
+          WINDOW w AS (PARTITION BY portfolio, selection, value ORDER BY trade_date, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT portfolio, selection, value, COUNT(*) AS trades, CAST(SUM(trade_pnl) AS DECIMAL(38,6)) AS total_pnl,
+       CAST(50000 + SUM(trade_pnl) AS DECIMAL(38,6)) AS final_balance, CAST(SUM(trade_pnl) AS DOUBLE) / 50000 * 100 AS return_pct,
+       CAST(MIN(total - highest) AS DECIMAL(38,6)) AS max_drawdown, COUNT(*) FILTER (WHERE unit_pnl > 0) / COUNT(*) * 100 AS win_rate_pct
+FROM peaks GROUP BY portfolio, selection, value
+"""
+
 MONTHLY_RETURNS_SQL = WITH_CURVE + """
 SELECT portfolio, strftime(trade_date, '%Y-%m') AS month, CAST(SUM(trade_pnl) AS DECIMAL(38,6)) AS month_pnl,
        COUNT(*) AS trades, arg_max(balance, (trade_date, line_no)) AS closing_balance,
@@ -148,6 +176,14 @@ daily AS (
   WINDOW w AS (PARTITION BY portfolio ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 )"""
 
+PORTFOLIO_CORRELATION_SQL = WITH_TRADES + """,
+days AS (SELECT portfolio, trade_date, SUM(trade_pnl) AS pnl FROM trades GROUP BY portfolio, trade_date)
+SELECT a.portfolio AS portfolio_a, b.portfolio AS portfolio_b, COUNT(*) AS common_days,
+       CASE WHEN COUNT(*) > 1 AND MIN(a.pnl) < MAX(a.pnl) AND MIN(b.pnl) < MAX(b.pnl) THEN corr(CAST(a.pnl AS DOUBLE), CAST(b.pnl AS DOUBLE)) END AS correlation,
+       COUNT(*) FILTER (WHERE a.pnl < 0 AND b.pnl < 0) AS both_losing_days
+FROM days a JOIN days b ON a.trade_date = b.trade_date AND a.portfolio < b.portfolio GROUP BY 1, 2
+"""
+
 DAILY_SUMMARY_SQL = WITH_TRADES + "," + DAILY + """
 SELECT * FROM daily ORDER BY portfolio, trade_date
 """

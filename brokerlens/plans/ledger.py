@@ -102,6 +102,27 @@ def advisor_comparison(spark: SparkSession, base_dir: str, n: int = 10) -> DataF
     return adv.advisor_comparison(ledger(spark, base_dir), n)
 
 
+def comparison_by_measure(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The ten leading advisors by revenue, profit, margin and transactions; writes their ledger rows by measure."""
+    led = ledger(spark, base_dir)
+    root = job_dir(spark, "comparison_by_measure", output_dir)
+    adv.leaders_by_measure(led).write.mode("overwrite").parquet(f"{root}/leaders")
+    leaders = spark.read.parquet(f"{root}/leaders")
+    # ten advisors per measure, so the leaders are always a small table
+    led.join(F.broadcast(leaders.select("measure", "advisor")), "advisor").write.mode("overwrite").partitionBy("measure").parquet(f"{root}/rows")
+    return leaders
+
+
+def yearly_advisor_ranking(spark: SparkSession, base_dir: str, advisors=None) -> DataFrame:
+    """The advisors of every calendar year by commission, with their rank the year before."""
+    return adv.yearly_ranking(ledger(spark, base_dir), advisors)
+
+
+def duplicate_payouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger lines that landed more than once, and what each overstates."""
+    return adv.duplicate_lines(read_table(spark, base_dir, LEDGER_TABLE))
+
+
 def executive_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return adv.executive_kpis(latest_scope(spark, base_dir))
 

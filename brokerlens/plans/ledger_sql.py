@@ -172,6 +172,47 @@ SELECT advisor, rank, commission, company_profit, advisor_payout, periods, avera
 FROM top ORDER BY rank
 """
 
+COMPARISON_BY_MEASURE_SQL = WITH_LEDGER + f""",
+per AS (
+  SELECT advisor, {_sum('commission')}, {_sum('company_profit')}, {_sum('advisor_payout')}, COUNT(period_key) AS periods, COUNT(*) AS transactions
+  FROM ledger WHERE advisor IS NOT NULL GROUP BY advisor
+),
+full_per AS (SELECT *, {_div('commission', 'periods')} AS average, {_div('company_profit', 'commission')} * 100 AS margin_pct FROM per),
+top AS (
+  SELECT 'revenue' AS measure, row_number() OVER (ORDER BY commission DESC, advisor) AS rank, * FROM full_per
+  UNION ALL SELECT 'profit', row_number() OVER (ORDER BY company_profit DESC, advisor), * FROM full_per
+  UNION ALL SELECT 'margin', row_number() OVER (ORDER BY margin_pct DESC NULLS LAST, advisor), * FROM full_per
+  UNION ALL SELECT 'transactions', row_number() OVER (ORDER BY transactions DESC, advisor), * FROM full_per
+),
+ten AS (SELECT * FROM top WHERE rank <= 10)
+SELECT measure, CAST(rank AS INTEGER) AS rank, advisor, commission, company_profit, advisor_payout, periods, average, margin_pct,
+       CASE WHEN rank <= 5 THEN {_div('commission', 'MAX(commission) OVER w')} * 100 END AS commission_score,
+       CASE WHEN rank <= 5 THEN {_div('company_profit', 'MAX(company_profit) OVER w')} * 100 END AS profit_score,
+       CASE WHEN rank <= 5 THEN {_div('advisor_payout', 'MAX(advisor_payout) OVER w')} * 100 END AS payout_score,
+       CASE WHEN rank <= 5 THEN {_div('average', 'MAX(average) OVER w')} * 100 END AS average_score,
+       CASE WHEN rank <= 5 AND margin_pct IS NOT NULL THEN LEAST(100.0, GREATEST(0.0, margin_pct)) END AS margin_score
+FROM ten WINDOW w AS (PARTITION BY measure)
+"""
+
+YEARLY_ADVISOR_RANKING_SQL = WITH_LEDGER + f""",
+per AS (
+  SELECT CAST(year(period_date) AS INTEGER) AS year, advisor, {_sum('commission')}, {_sum('advisor_payout')}, {_sum('company_profit')}, COUNT(*) AS transactions
+  FROM ledger WHERE advisor IS NOT NULL AND period_date IS NOT NULL GROUP BY 1, 2
+),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY commission DESC, advisor) AS INTEGER) AS rank,
+                  SUM(commission) OVER (PARTITION BY year) AS whole FROM per)
+SELECT r.year, r.advisor, r.rank, p.rank AS previous_rank, r.commission, r.advisor_payout, r.company_profit, r.transactions,
+       {_div('r.company_profit', 'r.commission')} * 100 AS margin_pct, {_div('r.commission', 'r.whole')} * 100 AS share_pct
+FROM ranked r LEFT JOIN ranked p ON p.year = r.year - 1 AND p.advisor = r.advisor
+"""
+
+DUPLICATE_PAYOUTS_SQL = """
+SELECT line_id, ANY_VALUE(advisor) AS advisor, ANY_VALUE(period_key) AS period_key, COUNT(*) AS copies,
+       CAST((COUNT(*) - 1) * COALESCE(ANY_VALUE(commission), 0) AS DECIMAL(28,2)) AS excess_commission,
+       CAST((COUNT(*) - 1) * COALESCE(ANY_VALUE(advisor_payout), 0) AS DECIMAL(28,2)) AS excess_payout
+FROM commission_ledger GROUP BY line_id HAVING COUNT(*) > 1
+"""
+
 EXECUTIVE_KPIS_SQL = WITH_SCOPE + f"""
 SELECT {_sum('commission', 'total_commission')}, {_sum('advisor_payout', 'total_payout')},
        {_sum('company_profit', 'total_profit')},

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlens.config import job_dir, read_table
+from brokerlens.functions.periods import parse_period
 from brokerlens.operators import distributors as dist
 from brokerlens.sources import workbooks as wb
 from brokerlens.sources.datasets import current_rows, loaded_rows, replace_by_key
@@ -119,6 +120,12 @@ def payout_kpis(spark: SparkSession, base_dir: str, periods=None) -> DataFrame:
     return dist.payout_kpis(payout_rows(spark, base_dir, periods))
 
 
+def payout_period_filter(spark: SparkSession, base_dir: str, advisors=None) -> DataFrame:
+    """The payout totals of every calendar year's periods: overall, per distributor and per advisor."""
+    rows = payout_rows(spark, base_dir).withColumn("period_date", parse_period("period_key"))
+    return dist.totals_by_choice(rows, advisors=advisors).withColumnRenamed("choice", "year")
+
+
 def advisor_payout_kpis(spark: SparkSession, base_dir: str, periods=None) -> DataFrame:
     return dist.advisor_payout_kpis(payout_rows(spark, base_dir, periods)).orderBy("advisor")
 

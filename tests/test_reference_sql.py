@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from brokerlens.plans import backtests, backtests_sql, filters, filters_sql, ledger, ledger_sql
+from brokerlens.plans import backtests, backtests_sql, comparisons, comparisons_sql, filters, filters_sql, ledger, ledger_sql
 from brokerlens.plans import payouts, payouts_sql, reports
 from brokerlens.streaming import backtests as stream_bt
 from brokerlens.streaming import ledger_trend, workbooks as stream_wb
@@ -26,6 +26,12 @@ JOBS = {
     "advisor_vs_company": (ledger.advisor_vs_company, ledger_sql.ADVISOR_VS_COMPANY_SQL),
     "advisor_statement_rows": (ledger.advisor_statement_rows, ledger_sql.ADVISOR_STATEMENT_ROWS_SQL),
     "advisor_comparison": (ledger.advisor_comparison, ledger_sql.ADVISOR_COMPARISON_SQL),
+    "comparison_by_measure": (ledger.comparison_by_measure, ledger_sql.COMPARISON_BY_MEASURE_SQL),
+    "yearly_advisor_ranking": (ledger.yearly_advisor_ranking, ledger_sql.YEARLY_ADVISOR_RANKING_SQL),
+    "duplicate_payouts": (ledger.duplicate_payouts, ledger_sql.DUPLICATE_PAYOUTS_SQL),
+    "payout_reconciliation": (comparisons.payout_reconciliation, comparisons_sql.PAYOUT_RECONCILIATION_SQL),
+    "ledger_preview": (comparisons.ledger_preview, comparisons_sql.LEDGER_PREVIEW_SQL),
+    "payout_period_filter": (payouts.payout_period_filter, comparisons_sql.PAYOUT_PERIOD_FILTER_SQL),
     "executive_kpis": (ledger.executive_kpis, ledger_sql.EXECUTIVE_KPIS_SQL),
     "formatted_kpis": (ledger.formatted_kpis, ledger_sql.FORMATTED_KPIS_SQL),
     "ledger_overview": (ledger.ledger_overview, ledger_sql.LEDGER_OVERVIEW_SQL),
@@ -66,6 +72,9 @@ JOBS = {
     "equity_curve": (backtests.equity_curve, backtests_sql.EQUITY_CURVE_SQL),
     "drawdown": (backtests.drawdown, backtests_sql.DRAWDOWN_SQL),
     "portfolio_overview": (backtests.portfolio_overview, backtests_sql.PORTFOLIO_OVERVIEW_SQL),
+    "drawdown_episodes": (backtests.drawdown_episodes, backtests_sql.DRAWDOWN_EPISODES_SQL),
+    "trade_selection_overview": (backtests.trade_selection_overview, backtests_sql.TRADE_SELECTION_OVERVIEW_SQL),
+    "portfolio_correlation": (backtests.portfolio_correlation, backtests_sql.PORTFOLIO_CORRELATION_SQL),
     "monthly_returns": (backtests.monthly_returns, backtests_sql.MONTHLY_RETURNS_SQL),
     "daily_summary": (backtests.daily_summary, backtests_sql.DAILY_SUMMARY_SQL),
     "daily_statistics": (backtests.daily_statistics, backtests_sql.DAILY_STATISTICS_SQL),
