@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brokerlens.config import read_table
-from brokerlens.llm.common import counted, new_folder, stored, text_or_empty
+from brokerlens.llm.common import counted, new_folder, small_batches, stored, text_or_empty
 from brokerlens.llm.components import connected_components
 from brokerlens.llm.shingles import shingle_sets
 
@@ -98,11 +98,24 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (differ * (100 + percent) <= (n + m) * (100 - percent))
 
 
+def _packed(found: np.ndarray) -> bytes:
+    """The upper six bytes of each hash, still in order; within a pair of texts they clash as good as never."""
+    return np.ascontiguousarray(found.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
+
+
+def _unpacked(data: pa.BinaryScalar) -> np.ndarray:
+    short = np.frombuffer(data.as_buffer(), np.uint8).reshape(-1, 6)
+    found = np.zeros((len(short), 8), dtype=np.uint8)
+    found[:, 2:] = short
+    return found.reshape(-1).view("<u8")
+
+
 def _verified(pairs: DataFrame, rows: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, a_text, b, b_text) whose full sets link.
 
     The sets are computed from the texts once more, only for texts that occur in a pair. A fixed
-    number of counters picks them in the scan; the join below decides.
+    number of counters picks them in the scan; the joins below decide. Only the set of ``b`` moves to its
+    partner: those of ``a``, which often has very many partners, stay where the removal of copies has put them.
     """
     pairs = stored(pairs, f"{folder}/pairs")
     texts = pairs.select(F.explode(F.array("a_text", "b_text")))
@@ -114,25 +127,25 @@ def _verified(pairs: DataFrame, rows: DataFrame, folder: str, width: int, percen
         for batch in batches:
             batch = batch.filter(pa.array(flags[batch[2].to_numpy(zero_copy_only=False) & (TEXT_COUNTERS - 1)]))
             for _, found in _chunks(batch, 1):
-                data = [x.tobytes() for x in shingle_sets(found, width)]
-                new = {k: x for k, x in zip(map(_identity, data), data, strict=True) if k not in seen}
-                seen.update(new)
+                new = {}
+                for own in shingle_sets(found, width):
+                    if (key := _identity(own.tobytes())) not in seen:
+                        seen.add(key)
+                        new[key] = _packed(own)
                 yield pa.RecordBatch.from_pydict({"set_id": pa.array(new, pa.int64()), "hashes": pa.array(new.values(), pa.binary())})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch["a_set"], batch["b_set"], strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]))
+                both = np.sort(np.concatenate([_unpacked(x), _unpacked(y)]))
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    known = stored(rows.mapInArrow(sets, "set_id long, hashes binary").dropDuplicates(["set_id"]), f"{folder}/sets")
-    return (pairs.select("a", "b")
-            .join(known.select(F.col("set_id").alias("a"), F.col("hashes").alias("a_set")), "a")
-            .join(known.select(F.col("set_id").alias("b"), F.col("hashes").alias("b_set")), "b")
+    known = rows.mapInArrow(sets, "set_id long, hashes binary").dropDuplicates(["set_id"])
+    moved = pairs.select("a", "b").join(known.select(F.col("set_id").alias("b"), F.col("hashes").alias("b_set")), "b")
+    return (moved.join(known.select(F.col("set_id").alias("a"), F.col("hashes").alias("a_set")), "a")
             .select("a", "b", "a_set", "b_set").mapInArrow(compare, "a long, b long"))
 
 
@@ -151,7 +164,8 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_colum
     folder = new_folder(spark, "ngram-join")
     text = text_or_empty(text_column)
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), text.cast("binary").alias("text"), F.xxhash64(text).alias("text_key"))
-    profiles = stored(_profiles(rows, width, percent), f"{folder}/profiles")
+    with small_batches(spark):
+        profiles = stored(_profiles(rows, width, percent), f"{folder}/profiles")
 
     members = stored(profiles.where("n > 0").groupBy("set_id", "group_id").agg(
         *(F.min(c).alias(c) for c in ("text_key", "n", "bitmap", "firsts"))), f"{folder}/members")

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlens.config import read_table
@@ -100,19 +100,21 @@ def pack(pieces: list[tuple[int, int | None, int | None]], capacity: int) -> lis
 
 
 def packed_sequences(docs: DataFrame, capacity: int = CAPACITY, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
-                     cluster_column: str | None = None) -> DataFrame:
+                     cluster_column: str | None = None, size_column: str | None = None) -> DataFrame:
     """Where every document goes: sequence, place (from 0, in its sequence), doc_id, piece, start, length.
 
     Lengths count UTF-8 bytes, the tokens of a byte-level model, and one end mark per piece. A longer
     document is cut into pieces that fill a sequence each, but for the last; ``start`` is a piece's
     first byte. A null or empty text is a piece of its end mark alone. Documents without a source conflict with
     no other source; repeated rows are copies, so they go to different sequences. ``cluster_column`` (bigint)
-    tells which documents are near copies of each other, null for none; without it only equal texts are.
+    tells which documents are near copies of each other, null for none; without it only equal texts are. ``size_column``
+    gives the bytes of each text where ``docs`` no longer holds the texts; it needs ``cluster_column``.
     """
-    text, inside = text_or_empty(text_column), capacity - 1
+    text, inside = text_or_empty(text_column) if size_column is None else None, capacity - 1
     cluster = F.col(cluster_column).cast("long") if cluster_column else F.xxhash64(text)
+    size = F.octet_length(text) if size_column is None else F.col(size_column)
     pieces = (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(F.col(source_column).cast("string")).alias("hash"),
-                          F.col(source_column).isNotNull().alias("known"), cluster.alias("cluster"), F.octet_length(text).cast("long").alias("size"))
+                          F.col(source_column).isNotNull().alias("known"), cluster.alias("cluster"), size.cast("long").alias("size"))
               .select("doc_id", F.when(F.col("known"), F.col("hash")).alias("source"), "cluster", "size",
                       F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("size") / inside), F.lit(1)).cast("int") - 1)).alias("piece"))
               .select("doc_id", "source", "cluster", "piece", (F.least(F.lit(inside), F.col("size") - F.col("piece").cast("long") * inside) + 1).cast("int").alias("length")))
@@ -138,14 +140,23 @@ def packed_sequences(docs: DataFrame, capacity: int = CAPACITY, id_column: str =
     return pieces.repartition(tasks).mapInArrow(fill, LAYOUT)
 
 
-def with_class(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``class_id``, which near copies share; texts without words share one if they are equal."""
+def text_size(column: str) -> Column:
+    """Bytes of a text in UTF-8, 0 for null."""
+    return F.octet_length(text_or_empty(column)).alias("text_size")
+
+
+def with_class(docs: DataFrame, name: str = "class_id") -> DataFrame:
+    """``docs`` with a column ``name`` that near copies share, and ``text_size`` in place of the text.
+
+    Texts without words share a class if they are equal. Packing needs no more than sizes, so no text is moved.
+    """
     found = similarity_components(docs)
-    classes = found.select(F.col("text_key").alias("_key"), F.coalesce("class_id", "text_key").alias("class_id")).dropDuplicates(["_key"])
-    return docs.withColumn("_key", F.xxhash64(text_or_empty("text"))).join(classes, "_key", "left").drop("_key")
+    classes = found.select(F.col("text_key").alias("_key"), F.coalesce("class_id", "text_key").alias("_class")).dropDuplicates(["_key"])
+    sized = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c not in ("text", name)), F.xxhash64(text_or_empty("text")).alias("_key"), text_size("text"))
+    return sized.join(classes, "_key", "left").withColumnRenamed("_class", name).drop("_key")
 
 
 def document_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack all documents into sequences of 8,192 bytes, near copies apart."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "source")
-    return packed_sequences(with_class(docs), cluster_column="class_id")
+    return packed_sequences(with_class(docs), cluster_column="class_id", size_column="text_size")
