@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlens.config import read_table
-from brokerlens.llm.common import new_folder, stored
+from brokerlens.llm.common import new_folder, small_batches, stored
 from brokerlens.llm.language import with_language
 from brokerlens.llm.ngram_join import one_of_each
 from brokerlens.llm.packing import packed_sequences
@@ -18,7 +18,8 @@ from brokerlens.llm.secret_ledger import redacted, scan_versions
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the corpus's languages; text of no language goes."""
-    return with_language(docs).where("detected.accepted").drop("detected")
+    with small_batches(spark):  # long texts in large batches are most of what this stage holds in memory
+        return stored(with_language(docs).where("detected.accepted").select(*(F.col(f"`{c}`") for c in docs.columns)), new_folder(spark, "known-language"))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
