@@ -160,12 +160,15 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id", text_colum
     that repeat an id or a text each come back; a null id comes back as it is and doesn't count as
     smallest. Other columns of ``docs`` play no part. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    folder = new_folder(spark, "ngram-join")
+    with small_batches(docs.sparkSession):  # all but the last joins runs here
+        return _components(docs, id_column, text_column, width, percent)
+
+
+def _components(docs: DataFrame, id_column: str, text_column: str, width: int, percent: int) -> DataFrame:
+    folder = new_folder(docs.sparkSession, "ngram-join")
     text = text_or_empty(text_column)
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), text.cast("binary").alias("text"), F.xxhash64(text).alias("text_key"))
-    with small_batches(spark):
-        profiles = stored(_profiles(rows, width, percent), f"{folder}/profiles")
+    profiles = stored(_profiles(rows, width, percent), f"{folder}/profiles")
 
     members = stored(profiles.where("n > 0").groupBy("set_id", "group_id").agg(
         *(F.min(c).alias(c) for c in ("text_key", "n", "bitmap", "firsts"))), f"{folder}/members")
