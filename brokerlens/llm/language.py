@@ -26,6 +26,8 @@ from brokerlens.llm.main_text import text_blocks
 TRIGRAMS = 2**15
 #: Languages whose counts a task holds at a time, and cells of the tables that texts are scored with.
 HELD_LANGUAGES, CELLS = 200, 2**22
+#: Hosts whose priors go to every task: a few hundred bytes each.
+HOSTS_SENT = 20_000
 #: How often a declaration is right, how many documents a smoothing prior counts for, how
 #: likely text of no known language is beforehand, and how much a trigram counts (they overlap).
 DECLARED_RIGHT, PRIOR_WEIGHT, OTHER_PRIOR, TRIGRAM_WEIGHT = 0.9, 20.0, 1e-3, 0.3
@@ -120,6 +122,24 @@ def _trained(rows: DataFrame, languages: list[str]) -> Model:
                  np.log1p(2.0 * n[order]).astype(np.float32), np.log(0.5) - np.log(size + 0.5 * (TRIGRAMS - 1)))
 
 
+def _with_priors(table: DataFrame, priors: DataFrame, text_column: str, most_sent: int = HOSTS_SENT) -> DataFrame:
+    """``table`` with the priors of each row's ``_host``, null for none.
+
+    Up to ``most_sent`` hosts are sent to every task, so texts needn't move. Of more, only hosts with so large a share of the
+    rows that there can't be more than that many are sent; the rest is joined by host, where no host is large
+    and rows that are done or have no host are spread by their text.
+    """
+    hosts, rows = priors.agg(F.count("*"), F.sum("_rows")).first()
+    large = F.col("_rows") * most_sent >= rows if hosts > most_sent else F.lit(True)
+    sent = table.join(F.broadcast(priors.where(large).drop("_rows")), "_host", "left")
+    if hosts <= most_sent:
+        return sent
+    spread = F.concat(F.lit(" "), F.xxhash64(text_or_empty(text_column)).cast("string"))  # keys of hosts begin with =
+    rest = priors.where(~large).select(F.concat(F.lit("="), "_host").alias("_key"), F.col("_priors").alias("_rest"))
+    return (sent.withColumn("_key", F.when(F.col("_priors").isNull() & F.col("_host").isNotNull(), F.concat(F.lit("="), "_host")).otherwise(spread))
+            .join(rest, "_key", "left").withColumn("_priors", F.coalesce("_priors", "_rest")).drop("_key", "_rest"))
+
+
 def with_language(table: DataFrame, text_column: str = "text", declared_column: str | None = "lang", host_column: str | None = "source") -> DataFrame:
     """``table`` with one more column, ``detected``: a struct of language, confidence and accepted.
 
@@ -150,7 +170,9 @@ def with_language(table: DataFrame, text_column: str = "text", declared_column:
         return sums.groupBy(key, *more).agg(F.flatten(F.collect_list(F.when(F.col("number").isNotNull(), F.array("number", "n")))).alias(f"_of_{key}"))
 
     priors = (usual("host", "site", "suffix").join(usual("site"), "site").join(usual("suffix").where("suffix is not null"), "suffix", "left")
-              .select(F.col("host").alias("_host"), "_of_host", "_of_site", "_of_suffix"))
+              .join(counts.groupBy("host").agg(F.sum("n").alias("_rows")), "host")
+              .select(F.col("host").alias("_host"), "_rows", F.struct("_of_host", "_of_site", "_of_suffix").alias("_priors")))
+    priors = stored(priors, new_folder(table.sparkSession, "host-priors"))
 
     shared = table.sparkSession.sparkContext.broadcast(_trained(rows, languages))
     declaring = np.array([shares[x] for x in languages], dtype=float)
@@ -191,8 +213,8 @@ def with_language(table: DataFrame, text_column: str = "text", declared_column:
             sure += np.where(lettered, chances.max(axis=1), 0).tolist()
         return pd.DataFrame({"language": [[*languages, None][i] for i in best], "confidence": sure, "accepted": [i < n for i in best]})
 
-    return (table.withColumns({"_host": host, "_declared": declared}).join(priors, "_host", "left")
-            .withColumn("detected", judged(text_or_empty(text_column), "_declared", "_of_host", "_of_site", "_of_suffix"))
+    return (_with_priors(table.withColumns({"_host": host, "_declared": declared}), priors, text_column)
+            .withColumn("detected", judged(text_or_empty(text_column), "_declared", "_priors._of_host", "_priors._of_site", "_priors._of_suffix"))
             .select(*(F.col(f"`{c}`") for c in table.columns if c != "detected"), "detected"))
 
 
