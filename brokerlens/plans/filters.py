@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brokerlens.operators.periods import sorted_periods
 from brokerlens.operators.ranking import ordered_position
-from brokerlens.plans.backtests import trades
+from brokerlens.plans.backtests import cleaned_trades
 from brokerlens.plans.ledger import ledger
 
 
@@ -29,7 +29,7 @@ def filter_domains(ledger_rows: DataFrame, trade_rows: DataFrame) -> DataFrame:
     parts = [
         _by_text(ledger_rows.select("advisor"), "advisor"),
         periods,
-        _by_text(trade_rows.select("asset"), "asset"),
+        _by_text(trade_rows.select("asset"), "asset"),  # trades without an asset still have a month
         _by_text(trade_rows.select(F.date_format("trade_date", "yyyy-MM")), "month"),
     ]
     out = parts[0]
@@ -39,4 +39,4 @@ def filter_domains(ledger_rows: DataFrame, trade_rows: DataFrame) -> DataFrame:
 
 
 def distinct_filter_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    return filter_domains(ledger(spark, base_dir), trades(spark, base_dir))
+    return filter_domains(ledger(spark, base_dir), cleaned_trades(spark, base_dir))

@@ -14,5 +14,5 @@ SELECT 'asset', asset, CAST(row_number() OVER (ORDER BY asset) AS INTEGER)
 FROM (SELECT DISTINCT asset FROM trades)
 UNION ALL
 SELECT 'month', month, CAST(row_number() OVER (ORDER BY month) AS INTEGER)
-FROM (SELECT DISTINCT strftime(trade_date, '%Y-%m') AS month FROM trades)
+FROM (SELECT DISTINCT strftime(trade_date, '%Y-%m') AS month FROM cleaned)
 """

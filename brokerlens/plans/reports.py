@@ -20,6 +20,7 @@ from brokerlens.functions.trading import strategy_family, trade_direction
 from brokerlens.plans.backtests import CAPITAL
 from brokerlens.plans.backtests import trades as backtest_trades
 from brokerlens.plans.ledger import ledger
+from brokerlens.sources.backtests import line_outcome, log_files, prepare_trades, read_backtest_csv
 from brokerlens.sources.sinks import run_concurrently, write_bundle, write_csv
 
 ANALYSIS_TYPES = ("trend", "seasonal", "growth")
@@ -162,16 +163,11 @@ def analytics_report(spark: SparkSession, base_dir: str, analysis_type: str = "t
                           "company_profit_sum", "advisor_payout_sum", "margin_pct")
 
 
-def backtest_report(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each portfolio's backtest bundle, partitioned by portfolio; return the overview.
-
-    Tables: Daily, Strategy, Asset and Trade_Log (the equity curve with direction and
-    strategy family).
-    """
-    root = job_dir(spark, "backtest_report", output_dir)
-    backtest_trades(spark, base_dir).repartitionByRange("portfolio", "trade_date", "line_no") \
-        .write.mode("overwrite").partitionBy("portfolio").parquet(f"{root}/_trades")
-    trades = spark.read.parquet(f"{root}/_trades")
+def _backtest_bundle(trades: DataFrame, root: str) -> DataFrame:
+    """Land ``trades`` by portfolio, write each portfolio's tables from that copy, and return the overview."""
+    spark = trades.sparkSession
+    trades.repartitionByRange("portfolio", "trade_date", "line_no").write.mode("overwrite").partitionBy("portfolio").parquet(f"{root}/_trades")
+    trades = spark.read.schema(trades.schema).parquet(f"{root}/_trades")
     sized = equity.size_trades(trades, CAPITAL)
     run = equity.curve_with_drawdown(trades, CAPITAL)
     write_bundle({
@@ -184,3 +180,36 @@ def backtest_report(spark: SparkSession, base_dir: str, output_dir: str | None =
     overview = equity.portfolio_overview(trades, CAPITAL)
     overview.write.mode("overwrite").parquet(f"{root}/Overview")
     return spark.read.parquet(f"{root}/Overview")
+
+
+def backtest_report(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each portfolio's backtest bundle, partitioned by portfolio; return the overview.
+
+    Tables: Daily, Strategy, Asset and Trade_Log (the equity curve with direction and
+    strategy family).
+    """
+    return _backtest_bundle(backtest_trades(spark, base_dir), job_dir(spark, "backtest_report", output_dir))
+
+
+def backtest_folder_report(spark: SparkSession, logs: str, output_dir: str | None = None) -> DataFrame:
+    """Evaluate every backtest log in the folder ``logs``, and say what became of each file and line.
+
+    A log without the column that tells traded days is rejected. Every other line has one outcome, and the
+    counts of a log add up to its lines. Besides the bundle of :func:`backtest_report` this writes ``lines`` (all
+    lines by outcome, so traded lines with bad dates lie in ``lines/outcome=bad_date``) and ``rejected_logs``.
+    """
+    root = job_dir(spark, "backtest_folder", output_dir)
+    files = log_files(spark, logs, ["Operou_Dia"])
+    rejected = files.where(F.size("missing") > 0).withColumn("reason", F.concat(F.lit("no column "), F.array_join("missing", ", ")))
+    rejected.write.mode("overwrite").parquet(f"{root}/rejected_logs")
+    staged = read_backtest_csv(spark, logs, ["Operou_Dia"])
+    staged.withColumn("outcome", line_outcome()).write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/lines")
+    lines = spark.read.schema(f"{', '.join(f'{c} {t}' for c, t in staged.dtypes)}, outcome string").parquet(f"{root}/lines")
+    overview = _backtest_bundle(prepare_trades(lines.where("outcome = 'trade'").drop("outcome")), root).drop("trades", "max_drawdown_pct")
+    counts = lines.groupBy(F.col("file_name").alias("portfolio")).agg(F.count(F.lit(1)).alias("lines"), *(
+        F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in (
+            ("not_traded", "not_traded"), ("bad_dates", "bad_date"), ("no_asset", "no_asset"), ("trades", "trade"))))
+    found = files.select(F.col("file_name").alias("portfolio"), (F.size("missing") > 0).alias("_rejected")).join(counts, "portfolio", "left").fillna(0)
+    status = F.when(F.col("_rejected"), "rejected").when(F.col("trades") == 0, "no trades").otherwise("evaluated")
+    return found.join(overview, "portfolio", "left").select(
+        "portfolio", status.alias("status"), "lines", "not_traded", "bad_dates", "no_asset", "trades", "final_balance", "total_pnl", "return_pct", "max_drawdown")

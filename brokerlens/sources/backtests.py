@@ -54,6 +54,20 @@ def _cells(line: str, width: int) -> Column:
     return F.transform(F.array(*(fields[f"c{i}"] for i in range(width))), lambda x: F.nullif(x, F.lit("")))
 
 
+def _headers(lines: DataFrame) -> tuple[DataFrame, int]:
+    """(file_name, _names) of each log among numbered lines, and the widest header's number of columns."""
+    headers = lines.where("line_no = 0").select("file_name", F.regexp_replace("line", "^\ufeff", "").alias("header"))
+    width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+    return headers.select("file_name", _cells("header", width).alias("_names")), width
+
+
+def log_files(spark: SparkSession, paths: str | Sequence[str], required: Sequence[str] = ()) -> DataFrame:
+    """Each log of a folder: file_name, the columns that its header names, and those of ``required`` that it lacks."""
+    names, _ = _headers(_numbered_lines(spark, paths))
+    columns = F.filter("_names", lambda x: x.isNotNull())
+    return names.select("file_name", columns.alias("columns"), F.array_except(F.array(*map(F.lit, required)).cast("array<string>"), columns).alias("missing"))
+
+
 def read_backtest_csv(spark: SparkSession, paths: str | Sequence[str], required: Sequence[str] = ()) -> DataFrame:
     """Read UTF-8 backtest log CSVs (header row, all values as text) as staged lines.
 
@@ -62,9 +76,7 @@ def read_backtest_csv(spark: SparkSession, paths: str | Sequence[str], required:
     are left out. Logs whose header lacks one of ``required`` give no rows.
     """
     lines = _numbered_lines(spark, paths)
-    headers = lines.where("line_no = 0").select("file_name", F.regexp_replace("line", "^\ufeff", "").alias("header"))
-    width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
-    names = headers.select("file_name", _cells("header", width).alias("_names"))
+    names, width = _headers(lines)
     for column in required:
         names = names.where(F.array_contains("_names", column))
     columns = ("Loop_Date", "Operou_Dia", "Ativo", "Gatilho_Dia", "PNL", *BACKTEST_OPTIONAL)
@@ -72,6 +84,13 @@ def read_backtest_csv(spark: SparkSession, paths: str | Sequence[str], required:
             .select("file_name", "line_no", *(F.get("_cells", F.array_position("_names", F.lit(c)).cast("int") - 1).alias(c) for c in columns)))
 
 
+def line_outcome() -> Column:
+    """What becomes of a staged line: ``not_traded``, ``bad_date``, ``no_asset``, or ``trade``. Each line has one outcome."""
+    return (F.when(~F.coalesce(is_traded(null_if_missing("Operou_Dia")), F.lit(False)), "not_traded")
+            .when(parse_trade_date(null_if_missing("Loop_Date")).isNull(), "bad_date")
+            .when(null_if_missing("Ativo").isNull(), "no_asset").otherwise("trade"))
+
+
 def clean_cells(raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
     """The staged lines with missing-value tokens turned into nulls in every value column."""
     keep = {"file_name", "line_no"}
