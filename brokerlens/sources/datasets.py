@@ -1,10 +1,10 @@
 """Datasets whose rows are replaced per key (a file, a portfolio) on every reload.
 
-Rows are written partitioned by the key with dynamic partition overwrite, so a
-reload rewrites only the keys it carries. A key whose reload yields no rows at all
-would keep its old partition, so each load also records, per key it read, a
-manifest row with its load id; the current rows of a key are those carrying the
-key's latest load id. The manifest is written last and acts as the commit.
+Every load writes its rows to a folder of its own, named by its load id, and touches
+no earlier one. It then records, per key it read, a manifest row with that id; the
+current rows of a key are those of its latest load, none if that load had none. So the
+manifest, written last, is the commit: a load that is cut off before it changes nothing.
+Folders of earlier loads stay until someone removes them.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ def _overwrite(df: DataFrame, path: str, key: str) -> None:
 
 def replace_by_key(rows: DataFrame, keys: DataFrame, path: str, key: str) -> str:
     """Replace the rows of every ``key`` value in ``keys`` with ``rows``; returns the load id."""
-    load_id = uuid.uuid4().hex
-    _overwrite(rows.withColumn("load_id", F.lit(load_id)), f"{path}/rows", key)
+    load_id = f"load-{uuid.uuid4().hex}"
+    clustered(rows, [key]).withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id", key).parquet(f"{path}/rows")
     _overwrite(keys.select(key).distinct().withColumn("load_id", F.lit(load_id)), f"{path}/manifest", key)
     return load_id
 

@@ -1,8 +1,8 @@
 """Payout ledger and sheet audit kept current as staged workbook rows arrive.
 
 Staged rows are landed under (file, batch). For every file a batch touches, the
-file's latest rows — a row key seen again replaces its earlier version, so a file
-that arrives again replaces its rows instead of adding to them — are judged sheet
+file's latest rows — a file that arrives again replaces all its earlier rows, also
+those that it no longer has — are judged sheet
 by sheet and the file's payout rows and audit rows are replaced. A sheet whose
 data rows are still arriving is judged again when they come, so once every row has
 arrived the tables equal the batch load.
@@ -36,6 +36,20 @@ def latest_rows(staged: DataFrame) -> DataFrame:
             .drop("_v", "batch_id"))
 
 
+def latest_version(staged: DataFrame) -> DataFrame:
+    """``staged`` without what files held before they were last sent again.
+
+    A file's rows may come in several batches. It is sent again when the first row of one of its sheets comes
+    again, at the latest with that sheet's other rows; from that batch on its rows are the new version.
+    """
+    arrivals = (staged.where(F.coalesce("row_index", F.lit(0)) == 0).groupBy("file_name", "sheet_index")
+                .agg(F.array_sort(F.collect_set("batch_id")).alias("_batches")))
+    begun = (arrivals.groupBy("file_name").agg(F.min_by(F.element_at("_batches", -1), F.struct(-F.size("_batches"), F.element_at("_batches", -1))).alias("_begun"),
+                                               F.max(F.size("_batches")).alias("_versions")).where("_versions > 1"))
+    return (staged.join(begun, "file_name", "left").where(F.col("_begun").isNull() | (F.col("batch_id") >= F.col("_begun")))
+            .drop("_begun", "_versions"))
+
+
 def _handle(root: str):
     staged_path, ledger_path, audit_path = f"{root}/staged", f"{root}/payout_ledger", f"{root}/sheet_audit"
 
@@ -48,7 +62,7 @@ def _handle(root: str):
         staged = spark.read.parquet(staged_path)
         # the files this batch touched, a table since a first run may touch very many
         files = spark.read.parquet(staged_path).where(F.col("batch_id") == batch_id).select("file_name").distinct()
-        current = latest_rows(staged.join(files, "file_name", "left_semi"))
+        current = latest_rows(latest_version(staged.join(files, "file_name", "left_semi")))
         # per-file manifest: a file whose new rows yield no payout rows drops its old ones
         replace_by_key(wb.payout_ledger(current), current.select("file_name"), ledger_path, "file_name")
         overwrite_partitions(wb.sheet_audit(current, (wb.MULTI_SHEET,)), audit_path, "file_name")

@@ -100,3 +100,19 @@ def test_workbooks_in_stages(spark, source, scratch):
     cols = want.columns
     problems = diff_rows([tuple(r) for r in audit.select(*cols).collect()], [tuple(r) for r in want.collect()])
     assert not problems, "\n".join(problems)
+
+
+def test_a_file_sent_again_replaces_all_its_rows(spark, scratch):
+    """A workbook made up for the test comes with five payout rows, then again with two, in two parts."""
+    target, out = os.path.join(scratch, "stream_again_in"), os.path.join(scratch, "stream_again_out")
+    header, schema = ["Chave", "AssessorReal", "Pix_Assessor"], "file_name string, sheet_name string, sheet_index int, row_index long, cells array<string>, read_error string"
+
+    def send(rows):
+        table = spark.createDataFrame([("a.xlsx", "D", 0, i, cells, None) for i, cells in rows], schema)
+        table.coalesce(1).write.mode("append").parquet(os.path.join(target, "workbook_rows.parquet"))
+        return sorted(float(r.advisor_payout) for r in stream_distributor_workbooks(spark, target, output_dir=out).collect())
+
+    assert send([(0, header), *((i, ["01_2024", "AS1", str(i)]) for i in range(1, 4))]) == [1, 2, 3]
+    assert send([(i, ["01_2024", "AS1", str(i)]) for i in range(4, 6)]) == [1, 2, 3, 4, 5]
+    assert send([(0, header), (1, ["01_2024", "AS1", "10"])]) == [10]
+    assert send([(2, ["01_2024", "AS1", "20"])]) == [10, 20]
