@@ -496,7 +496,9 @@ def scorecard_insights(scorecard: DataFrame) -> DataFrame:
 
 def normalized_scores(scorecard: DataFrame, pool: int = 10, keep: int = 5) -> DataFrame:
     """Scores of the first ``keep`` advisors as % of the best within the first ``pool``."""
-    top = scorecard_rank(scorecard).where(F.col("rank") <= pool)
+    order = [F.col("commission").desc(), F.col("advisor").asc()]
+    # the windows run over the ``pool`` rows that are left
+    top = scorecard.orderBy(*order).limit(pool).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     whole = Window.partitionBy()
 
     def score(c: str):
