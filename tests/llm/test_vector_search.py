@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from brokerlens.llm.curve_search import near_neighbours
@@ -47,6 +48,19 @@ def test_curves_find_most_neighbours(table, vectors):
     assert len(found) == len(rows) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
 
 
+def test_narrow_ranges_find_most_neighbours_among_many_vectors(spark):
+    """Vectors without structure, one of them very often."""
+    matrix = np.random.default_rng(5).normal(size=(50_000, 64))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[30_000:33_000] = matrix[7]
+    ids = np.arange(len(matrix))
+    rows = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": pa.array([*matrix], pa.list_(pa.float64()))}))
+    found = near_neighbours(rows, every=500).toPandas()
+    assert (found.groupby("query_id").size() == 20).all() and found["query_id"].nunique() == 100
+    least = {q: s for q, rank, _, s in exact(ids, matrix, 500, 20) if rank == 20}
+    assert (found["score"] >= found["query_id"].map(least) - 1e-12).mean() >= 0.9
+
+
 @pytest.mark.parametrize("search", [top_inner_products, near_neighbours])
 def test_few_rows_and_ties(spark, search):
     rows = spark.createDataFrame([(i, [1.0, 0.5]) for i in (0, 1, 2)], "vec_id long, embedding array<double>")
