@@ -25,7 +25,7 @@ from brokerlens.llm.hilbert import hilbert_keys
 from brokerlens.llm.vectors import as_matrix, usable_vectors
 
 CURVES, AXES, BITS = 12, 6, 8
-#: Ranges of each curve. Three of 40 on 12 curves hold 0.95 of the true neighbours among 50,000 random vectors
+#: Ranges of each curve. Three of 40 on 12 curves hold 0.92 of the true neighbours among 50,000 random vectors
 #: of 64 components, with fewer comparisons than a search of everything.
 RANGES = 40
 #: A range has at least so many vectors; a small table has fewer ranges instead.

@@ -8,6 +8,8 @@ to all paths. All of it runs in Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +28,23 @@ RULES = (
     ("hex", r"[0-9a-f]{24,}", 0),
 )
 SPANS = "array<struct<start:int,kind_no:int,kind:string,end:int>>"
+#: Findings that are put together at a time.
+PORTION = 256
 LEDGER = f"blob string, spans {SPANS}, rule_version int"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, even where lambda functions refer to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _portions(items: Column) -> Column:
+    """An array cut into arrays of ``PORTION`` elements. Adding to an array copies it, so what grows with
+    each finding is built by portions; the time then grows with the number of findings, not with its square."""
+    return _with(items, lambda whole: F.transform(F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(PORTION)),
+                                                  lambda first: F.slice(whole, first, F.lit(PORTION))))
+
+
 def spans(text: Column, number: int) -> Column:
     """Leftmost non-overlapping matches of one rule as spans in code points, end exclusive.
 
@@ -36,10 +52,9 @@ def spans(text: Column, number: int) -> Column:
     """
     kind, pattern, least = RULES[number]
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(2 if least else 0))
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(2)) if least else found
     pieces = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"), F.transform(found, F.length).alias("size"),
                           F.transform(values, F.length).alias("value"))
-    state = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
     def step(state: Column, piece: Column) -> Column:
         start = state["at"] + piece["gap"]
@@ -47,8 +62,17 @@ def spans(text: Column, number: int) -> Column:
         span = F.struct(start.alias("start"), F.lit(number).alias("kind_no"), F.lit(kind).alias("kind"), end.alias("end"))
         return F.struct(end.alias("at"), F.when(piece["value"] >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    # The last piece has a gap but no match.
-    return F.when(text.rlike(pattern), F.aggregate(F.slice(pieces, 1, F.size(pieces) - 1), state, step, lambda s: s["spans"])).otherwise(F.array().cast(SPANS))
+    def after(starts: Column, portion: Column) -> Column:
+        size = F.aggregate(portion, F.lit(0), lambda total, piece: total + piece["gap"] + piece["size"])
+        return F.concat(starts, F.array(F.element_at(starts, -1) + size))
+
+    def placed(portions: Column) -> Column:
+        starts = F.aggregate(portions, F.array(F.lit(0)), after)
+        return _with(starts, lambda at: F.flatten(F.transform(portions, lambda portion, i: F.aggregate(
+            portion, F.struct(F.get(at, i).alias("at"), F.array().cast(SPANS).alias("spans")), step, lambda state: state["spans"]))))
+
+    # The last piece has a gap but no match: its size is null, and it gives no span.
+    return F.when(text.rlike(pattern), _with(_portions(pieces), placed)).otherwise(F.array().cast(SPANS))
 
 
 def scan_versions(versions: DataFrame, ledger: str, text_column: str = "text") -> DataFrame:
@@ -80,14 +104,25 @@ def scan_versions(versions: DataFrame, ledger: str, text_column: str = "text") -
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """``text`` with ``mark`` in place of each span; overlapping spans get one."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(mark))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(span["start"] >= state["at"], gap).otherwise(state["out"]).alias("out"))
+    def step(state: Column, span: Column, section: Column, first: Column) -> Column:
+        gap = F.array(F.substring(section, state["at"] - first + 1, span["start"] - state["at"]), F.lit(mark))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                        F.when(span["start"] >= state["at"], F.concat(state["out"], gap)).otherwise(state["out"]).alias("out"))
+
+    def rewritten(portion: Column, first: Column, last: Column) -> Column:
+        start = F.struct(first.alias("at"), F.array().cast("array<string>").alias("out"))
+        return _with(F.substring(text, first + 1, last - first), lambda section: F.array_join(
+            F.aggregate(portion, start, lambda state, span: step(state, span, section, first), lambda state: state["out"]), ""))
+
+    def joined(portions: Column) -> Column:
+        ends = F.aggregate(portions, F.array(F.lit(0)), lambda ends, portion: F.concat(
+            ends, F.array(F.greatest(F.element_at(ends, -1), F.array_max(F.transform(portion, lambda span: span["end"]))))))
+        return _with(ends, lambda at: F.concat(
+            F.array_join(F.transform(portions, lambda portion, i: rewritten(portion, F.get(at, i), F.get(at, i + 1))), ""),
+            F.substring(text, F.element_at(at, -1) + 1, F.length(text))))
 
-    end = lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, end)).otherwise(text)
+    return F.when(F.size(spans) > 0, _with(_portions(spans), joined)).otherwise(text)
 
 
 def written(spans: Column) -> Column:
