@@ -4,6 +4,10 @@ All pages and their words are made up. ``data-main`` marks what is main text: "1
 and all in it, "0" for parts of it that are not.
 """
 
+from __future__ import annotations
+
+import random
+
 PAGES = (
     """<html><head><title>x</title></head><body><nav><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li><li><a href="/s">Sport</a></li></ul></nav>
     <div class="ad">Buy the new lamp today. It shines for ten years.</div>
@@ -36,3 +40,62 @@ PAGES = (
     """<html><body><article data-main="1"><p>Der Markt zieht um. Ab Juni stehen die Wagen am Hafen, wo mehr Platz ist.</p><p>Die Händler sind zufrieden.</p></article>
     <aside><p>Unsere Zeitung erscheint jeden Morgen, auch an Feiertagen und im Sommer.</p></aside><footer><p>Copyright 2022.</p><p>Alle Angaben ohne Gewähr.</p></footer></body></html>""",
 )
+
+#: Elements that hold an article, and elements that hold what readers of an article can do without.
+HOLDERS = ("article", "main", 'div class="story-body"', 'div class="entry-content"', 'div class="article-text"', 'div id="content"', 'section class="post"',
+           'div class="post-body"', 'div class="text"', "div", 'div class="col wide"', 'div id="main-content"', 'div class="page-body"', 'article class="news item"')
+BEFORE = ("header", "nav", 'div class="site-header"', 'div class="masthead"', 'ul class="menu"', 'div class="navbar"', 'div role="navigation"', 'div class="breadcrumb"')
+ANYWHERE = ("aside", "form", "nav", 'div class="sidebar"', 'div class="widget"', 'div class="related-posts"', 'div class="recommended"', 'div class="more-stories"',
+            'div class="gdpr-consent"', 'div class="cookie-banner"', 'div class="notice"', 'div class="alert"', 'div class="popup modal"', 'div id="privacy-notice"',
+            'div class="ad"', 'div class="ads"', 'div class="advert"', 'div class="advertisement"', 'div class="sponsored"', 'div class="promo"',
+            'form class="subscribe"', 'div class="newsletter"', 'div class="share social"', 'div class="login"')
+AFTER = ('section class="comments"', 'ol class="comment-list"', 'ul class="comments"', 'div id="comments"', 'div class="replies"', 'div class="responses"',
+         'div class="discussion"', 'div id="respond"')
+LAST = ("footer", 'div class="footer"', 'div id="site-footer"', 'div class="copyright"', 'div class="imprint legal"')
+WORDS = """the river house a morning of seven people went along old roads and found bread under every bridge while der Garten liegt hinter dem Haus
+le marché ouvre tôt la feria abre sus puertas mañana with little snow""".split()
+
+
+def composed_pages(count: int = 240, seed: int = 11) -> tuple[str, ...]:
+    """Pages put together from the elements above in many orders and depths, with the same kind of text everywhere,
+    so that it is the elements nearest to a text that tell what it is."""
+    made = random.Random(seed)
+
+    def sentences() -> str:
+        return " ".join(" ".join(made.choices(WORDS, k=made.randint(2, 14))).capitalize() + made.choice([".", ".", ".", "!", "?", ""]) for _ in range(made.randint(1, 4)))
+
+    def element(opening: str, inside: str, mark: int | None = None) -> str:
+        label = "" if mark is None else f' data-main="{mark}"'
+        return f"<{opening}{label}>{inside}</{opening.split()[0]}>"
+
+    def aside(opening: str) -> str:
+        tag = opening.split()[0]
+        if tag in ("ul", "ol"):
+            name = made.choice(['li class="comment"', "li"]) if "comment" in opening else "li"
+            inside = "".join(element(name, made.choice(["<p>{}</p>", "{}", "<div>{}</div>"]).format(sentences())) for _ in range(made.randint(1, 4)))
+        elif tag == "form":
+            inside = f"<label>{sentences()}</label><p>{sentences()}</p><button>{made.choice(WORDS)}</button>"
+        else:
+            parts = ("<p>{}</p>", "<h3>{}</h3>", "<ul><li><a href='/'>{}</a></li></ul>", "{}", "<div><p>{}</p></div>")
+            inside = "".join(made.choice(parts).format(sentences()) for _ in range(made.randint(1, 3)))
+        return element(opening, inside, 0)
+
+    def article() -> str:
+        parts = ("<p>{}</p>",) * 8 + ("<h2>{}</h2>", "<ul><li>{}</li></ul>", "<blockquote>{}</blockquote>", "<div><p>{}</p></div>", "<section><h2>x</h2><p>{}</p></section>",
+                                      "<table><tr><td>{}</td></tr></table>", "<pre>{}</pre>", "<figure><figcaption>{}</figcaption></figure>")
+        blocks = [made.choice(["<h1>{}</h1>", "<header><h1>{}</h1></header>", "<p>{}</p>"]).format(sentences())]
+        blocks += [made.choice(parts).format(sentences()) for _ in range(made.randint(1, 7))]
+        if made.random() < 0.5:
+            blocks.insert(made.randint(1, len(blocks)), aside(made.choice(ANYWHERE)))
+        if made.random() < 0.3:
+            blocks.append(aside(made.choice(AFTER)))
+        return element(made.choice(HOLDERS), "".join(blocks), 1)
+
+    def page() -> str:
+        parts = [aside(x) for x in made.sample(BEFORE, made.randint(0, 2)) + made.sample(ANYWHERE, made.randint(0, 2))]
+        middle = article() + "".join(aside(x) for x in made.sample(ANYWHERE, made.randint(0, 2)) + made.sample(AFTER, made.randint(0, 1)))
+        around = made.choice([None, "main", "div", 'div class="wrapper"', 'div id="page"', 'div class="container"'])
+        parts.append(middle if around is None else element(around, middle))
+        return f"<body>{''.join(parts)}{''.join(aside(x) for x in made.sample(LAST, made.randint(0, 2)))}</body>"
+
+    return tuple(page() for _ in range(count))

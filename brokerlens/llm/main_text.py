@@ -1,9 +1,9 @@
 """Main text of web pages by a linear-chain conditional random field over their text blocks.
 
 A page is cut into the blocks of text that its block-level elements hold. Each block has features: its own tag, the
-tags and class words of the elements around it, and the look of its text. The field weighs them
+tags and class words of the elements around it, those of the nearest ones once more, and the look of its text. The field weighs them
 together with the label of the block before, and Viterbi decoding finds the best labelling of
-the whole page. It is trained on the labelled pages of this package, which takes about a second.
+the whole page. It is trained on the labelled pages of this package, which takes a few seconds.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from brokerlens.config import read_table
 from brokerlens.llm.common import text_or_empty
-from brokerlens.llm.labelled_pages import PAGES
+from brokerlens.llm.labelled_pages import PAGES, composed_pages
 
 #: Elements whose start and end part blocks of text.
 BLOCK_TAGS = frozenset("""address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption
@@ -33,6 +33,8 @@ _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<svg\b(?:[^>"']|"[^"]*"|'[^']*')*+(?<
 |<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S | re.I | re.X)
 _NAMES = re.compile(r"""\b(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PARTS = re.compile(r"[a-z]+")
+#: Elements that part a page; others only shape text unless they have names.
+SECTIONS = frozenset("article aside details dialog fieldset footer form header main nav section".split())
 Path = tuple[tuple[str, ...], ...]
 
 
@@ -98,9 +100,13 @@ def text_blocks(html: str) -> Iterator[tuple[Path, str, int]]:
 
 @lru_cache(maxsize=100_000)
 def path_features(path: Path) -> tuple[str, ...]:
-    """The own tag, and tags and names of all elements around."""
+    """The own tag, tags and names of all elements around, and apart from these those of the nearest two
+    that part the page or have names: a form inside an article is a form."""
     names = {word for element in path for word in element if word[0] != "="}
-    return (f"own {path[-1][0] if path else ''}", *sorted(names))
+    telling = [words for element in reversed(path) if element[0] in SECTIONS or any(w[0] == "." for w in element)
+               for words in [[w for w in element if w[0] == "." or w in SECTIONS]]][:2]
+    near = {f"{place} {word}" for place, words in zip(("in", "near"), telling, strict=False) for word in words}
+    return (f"own {path[-1][0] if path else ''}", *sorted(names), *sorted(near))
 
 
 def text_features(text: str, linked: int) -> tuple[str, ...]:
@@ -111,28 +117,29 @@ class BlockField:
     """The trained field: a weight per feature for main text against the rest, and for each
     pair of neighbouring labels."""
 
-    def __init__(self, pages: tuple[str, ...] = PAGES, rounds: int = 300, rate: float = 0.3, decay: float = 0.002):
+    def __init__(self, pages: tuple[str, ...] | None = None, rounds: int = 300, rate: float = 0.3, decay: float = 0.0002):
         samples = []
-        for page in pages:
+        for page in PAGES + composed_pages() if pages is None else pages:
             blocks = [*text_blocks(page)]
             marks = [next((w for e in reversed(path) for w in e if w[0] == "="), "=0") for path, _, _ in blocks]
             samples.append(([(*path_features(path), *text_features(text, linked)) for path, text, linked in blocks], np.array([m == "=1" for m in marks], dtype=int)))
         numbers = {x: i for i, x in enumerate(sorted({x for features, _ in samples for block in features for x in block}))}
-        tables = []
-        for features, labels in samples:
-            table = np.zeros((len(features), len(numbers)))
-            for row, block in zip(table, features, strict=True):
+        # All pages side by side: row i holds the i-th block of each, empty where a page has ended.
+        lengths = np.array([len(labels) for _, labels in samples])
+        table, truth = np.zeros((lengths.max(), len(samples), len(numbers))), np.zeros((lengths.max(), len(samples)), dtype=int)
+        for number, (features, labels) in enumerate(samples):
+            truth[: len(labels), number] = labels
+            for row, block in zip(table[:, number], features, strict=False):
                 row[[numbers[x] for x in block]] = 1
-            tables.append((table, labels))
+        there = np.arange(lengths.max())[:, None] < lengths
+        pairs = np.zeros((2, 2))
+        np.add.at(pairs, (truth[:-1][there[1:]], truth[1:][there[1:]]), 1)
         weights, steps = np.zeros(len(numbers)), np.zeros((2, 2))
         seen, seen_steps = np.full(len(numbers), 1e-3), np.full((2, 2), 1e-3)
         for _ in range(rounds):
-            slope, slope_steps = -decay * weights, -decay * steps
-            for table, labels in tables:
-                single, double = self._marginals(table @ weights, steps)
-                slope = slope + table.T @ (labels - single)
-                np.add.at(slope_steps, (labels[:-1], labels[1:]), 1)
-                slope_steps -= double
+            single, double = self._marginals(table @ weights, steps, there)
+            slope = np.tensordot(truth - single, table, 2) - decay * len(samples) * weights
+            slope_steps = pairs - double - decay * len(samples) * steps
             seen += slope**2
             seen_steps += slope_steps**2
             weights, steps = weights + rate * slope / np.sqrt(seen), steps + rate * slope_steps / np.sqrt(seen_steps)
@@ -140,17 +147,18 @@ class BlockField:
         self.paths: dict[Path, float] = {}
 
     @staticmethod
-    def _marginals(scores: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Chance of main text per block and expected count of each pair of labels."""
-        own, n = np.stack([np.zeros_like(scores), scores], axis=1), len(scores)
-        ahead, back = own.copy(), np.zeros((n, 2))
-        for i in range(1, n):
-            ahead[i] += np.logaddexp(*(ahead[i - 1][:, None] + steps))
-        for i in range(n - 2, -1, -1):
-            back[i] = np.logaddexp(*(steps + own[i + 1] + back[i + 1]).T)
-        total = np.logaddexp(*ahead[-1])
-        double = sum((np.exp(ahead[i][:, None] + steps + own[i + 1] + back[i + 1] - total) for i in range(n - 1)), np.zeros((2, 2)))
-        return np.exp(ahead[:, 1] + back[:, 1] - total), double
+    def _marginals(scores: np.ndarray, steps: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Chance of main text per block, and expected count of each pair of labels, over all pages."""
+        own = np.stack([np.zeros_like(scores), scores], axis=-1)
+        ahead, back = own.copy(), np.zeros_like(own)
+        for i in range(1, len(own)):
+            ahead[i] += np.logaddexp(ahead[i - 1][:, :1] + steps[0], ahead[i - 1][:, 1:] + steps[1])
+        for i in range(len(own) - 2, -1, -1):
+            after = own[i + 1] + back[i + 1]
+            back[i] = np.where(there[i + 1][:, None], np.logaddexp(steps[:, 0] + after[:, :1], steps[:, 1] + after[:, 1:]), 0)
+        total = np.logaddexp(*ahead[0].T + back[0].T)
+        both = ahead[:-1, :, :, None] + steps + (own + back)[1:, :, None, :] - total[:, None, None]
+        return np.where(there, np.exp(np.minimum(ahead[..., 1] + back[..., 1] - total, 0)), 0), np.exp(both[there[1:]]).sum(axis=0)
 
     def labels(self, blocks: list[tuple[Path, str, int]]) -> list[bool]:
         """The likeliest labelling (Viterbi)."""

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 from brokerlens.llm import labelled_pages, main_text, warc
 from conftest import data_dir
+from held_out_pages import PAGES as HELD_OUT
 
 
 def test_archives_give_the_payloads_back(spark, tmp_path):
@@ -52,6 +54,15 @@ def test_labelled_pages_are_made_of_blocks():
     assert all([*main_text.text_blocks(page)] for page in labelled_pages.PAGES)
 
 
+def test_pages_not_trained_on_come_out_right():
+    """The first four must be right, and nine tenths of all."""
+    field, right = main_text.BlockField(), []
+    for page in HELD_OUT:
+        wanted = [text for path, text, _ in main_text.text_blocks(page) if next((w for e in reversed(path) for w in e if w[0] == "="), "=0") == "=1"]
+        right.append(main_text.main_text(re.sub(' data-main="."', "", page), field) == "\n\n".join(wanted))
+    assert all(right[:4]) and sum(right) >= 0.9 * len(right), [i for i, fine in enumerate(right) if not fine]
+
+
 def test_pages_of_the_tables_lose_their_frames(spark):
     pages = spark.read.parquet(f"{data_dir('sf0.001')}/pages.parquet")
     texts = main_text.extract_pages(pages)
