@@ -95,10 +95,12 @@ def normalize_header(cells: Column, aliases: dict) -> Column:
 
 def sheets(staged: DataFrame, aliases: dict | None = None) -> DataFrame:
     """One row per sheet (and per unopenable file): name, normalized header, error, data rows."""
-    header = F.first(F.when(F.col("row_index") == 0, F.col("cells")), ignorenulls=True)
-    agg = staged.groupBy(*SHEET_KEY).agg(
+    # only header cells enter the aggregation, which sorts its rows
+    rows = staged.select(*SHEET_KEY, "sheet_name", "row_index", "read_error",
+                         F.when(F.col("row_index") == 0, F.col("cells")).alias("_cells"))
+    agg = rows.groupBy(*SHEET_KEY).agg(
         F.first("sheet_name", ignorenulls=True).alias("sheet_name"),
-        header.alias("_raw_header"),
+        F.first("_cells", ignorenulls=True).alias("_raw_header"),
         F.max("read_error").alias("read_error"),
         F.count_if(F.col("row_index") >= 1).alias("data_rows"),
     )

@@ -35,7 +35,7 @@ def source_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
 
 # Bumped whenever the folders an incremental job keeps change shape, so that a
 # checkpoint written for another layout is never resumed against this one.
-LAYOUT_VERSION = 4
+LAYOUT_VERSION = 5
 
 
 def stream_root(spark: SparkSession, job: str, source: str, output_dir: str | None = None) -> str:

@@ -1,6 +1,6 @@
 """Payout ledger and sheet audit kept current as staged workbook rows arrive.
 
-Staged rows are landed under (file, batch). For every file a batch touches, the
+Staged rows are landed per batch, in a fixed number of parts by file. For every file a batch touches, the
 file's latest rows — a file that arrives again replaces all its earlier rows, also
 those that it no longer has — are judged sheet
 by sheet and the file's payout rows and audit rows are replaced. A sheet whose
@@ -17,13 +17,13 @@ from brokerlens.config import table_path
 from brokerlens.sources import workbooks as wb
 from brokerlens.sources.datasets import current_rows, replace_by_key
 from brokerlens.streaming.common import (
-    overwrite_partitions,
     read_if_exists,
     run_until_caught_up,
     source_stream,
     stream_root,
 )
 
+PARTS = 16
 ROW_KEY = ("file_name", "sheet_index", "row_index")
 LEDGER_COLUMNS = ("period_key", "advisor", "advisor_payout", "commission", "tax", "company_profit",
                   "distributor", "file_name", "row_index")
@@ -51,21 +51,25 @@ def latest_version(staged: DataFrame) -> DataFrame:
 
 
 def _handle(root: str):
-    staged_path, ledger_path, audit_path = f"{root}/staged", f"{root}/payout_ledger", f"{root}/sheet_audit"
+    staged_path, current_path = f"{root}/staged", f"{root}/current"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch.isEmpty():
             return
-        overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), staged_path,
-                             "file_name", "batch_id")
+        # a batch of few files has few parts, and so reads few parts of the earlier batches
+        (batch.withColumn("_part", F.pmod(F.hash("file_name"), F.lit(PARTS)))
+         .write.mode("overwrite").partitionBy("_part").parquet(f"{staged_path}/batch_id={batch_id}"))
         staged = spark.read.parquet(staged_path)
         # the files this batch touched, a table since a first run may touch very many
-        files = spark.read.parquet(staged_path).where(F.col("batch_id") == batch_id).select("file_name").distinct()
-        current = latest_rows(latest_version(staged.join(files, "file_name", "left_semi")))
+        files = spark.read.parquet(staged_path).where(F.col("batch_id") == batch_id).select("_part", "file_name").distinct()
+        touched = staged.join(files, ["_part", "file_name"], "left_semi").drop("_part")
+        # landed once, since the ledger and the audit each read these rows several times
+        latest_rows(latest_version(touched)).write.mode("overwrite").parquet(current_path)
+        current = spark.read.parquet(current_path)
         # per-file manifest: a file whose new rows yield no payout rows drops its old ones
-        replace_by_key(wb.payout_ledger(current), current.select("file_name"), ledger_path, "file_name")
-        overwrite_partitions(wb.sheet_audit(current, (wb.MULTI_SHEET,)), audit_path, "file_name")
+        replace_by_key(wb.payout_ledger(current), current, f"{root}/payout_ledger", "file_name")
+        replace_by_key(wb.sheet_audit(current, (wb.MULTI_SHEET,)), current, f"{root}/sheet_audit", "file_name")
 
     return handle
 
@@ -77,7 +81,7 @@ def stream_distributor_workbooks(spark: SparkSession, base_dir: str, output_dir:
     root = stream_root(spark, "stream_distributor_workbooks", source, output_dir)
     run_until_caught_up(source_stream(spark, source, max_files_per_trigger), _handle(root),
                         f"{root}/checkpoint")
-    if read_if_exists(spark, f"{root}/payout_ledger/manifest") is None:
+    if read_if_exists(spark, f"{root}/payout_ledger/loaded_keys") is None:
         raise RuntimeError("stream_distributor_workbooks: no rows have arrived yet")
     return current_rows(spark, f"{root}/payout_ledger", "file_name").select(*LEDGER_COLUMNS)
 
@@ -86,4 +90,4 @@ def streamed_audit(spark: SparkSession, base_dir: str, output_dir: str | None =
     """The sheet audit the incremental load keeps beside its payout ledger."""
     root = stream_root(spark, "stream_distributor_workbooks", table_path(base_dir, "workbook_rows"),
                        output_dir)
-    return spark.read.parquet(f"{root}/sheet_audit")
+    return current_rows(spark, f"{root}/sheet_audit", "file_name")
