@@ -16,7 +16,7 @@ from brokerlens.functions.periods import parse_period
 from brokerlens.operators import distributors as dist
 from brokerlens.sources import workbooks as wb
 from brokerlens.sources.datasets import current_rows, loaded_rows, replace_by_key
-from brokerlens.sources.sinks import clustered, run_concurrently, write_bundle, write_csv
+from brokerlens.sources.sinks import run_concurrently, write_bundle, write_csv
 
 WORKBOOK_TABLE = "workbook_rows"
 
@@ -51,15 +51,13 @@ def load_distributor_workbooks(spark: SparkSession, base_dir: str,
                                output_dir: str | None = None) -> DataFrame:
     """Merge accepted distributor sheets into the payout ledger and write it with its audit.
 
-    Both datasets are partitioned by file, and a rerun replaces the rows of the files it
-    reads, leaving other files' rows in place. Returns the payout ledger rows.
+    In both datasets a rerun replaces the rows of the files it reads, leaving other
+    files' rows in place. Returns the payout ledger rows.
     """
     staged = staged_rows(spark, base_dir)
     root = job_dir(spark, "payouts", output_dir)
-    audit = wb.sheet_audit(staged, (wb.MULTI_SHEET,))
-    clustered(audit, ["file_name"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("file_name").parquet(f"{root}/sheet_audit")
-    _check_accepted(spark.read.parquet(f"{root}/sheet_audit"), wb.MULTI_SHEET.name)
+    audit_id = replace_by_key(wb.sheet_audit(staged, (wb.MULTI_SHEET,)), staged, f"{root}/sheet_audit", "file_name")
+    _check_accepted(loaded_rows(spark, f"{root}/sheet_audit", audit_id), wb.MULTI_SHEET.name)
     load_id = replace_by_key(wb.payout_ledger(staged), staged, f"{root}/payout_ledger", "file_name")
     landed = loaded_rows(spark, f"{root}/payout_ledger", load_id)
     return landed.select(*[c for c, _, _ in wb.PAYOUT_LAYOUT], "distributor", "file_name", "row_index")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from brokerlens.plans import payouts
 from brokerlens.streaming.workbooks import stream_distributor_workbooks, streamed_audit
 from fixtures import write_tables
 
@@ -22,6 +23,13 @@ def folders(root: str) -> int:
     return sum(len(names) for _, names, _ in os.walk(root))
 
 
+def test_a_load_makes_no_folder_for_each_file(spark, tmp_path):
+    source = many_workbooks(spark, f"{tmp_path}/in")
+    assert payouts.load_distributor_workbooks(spark, source, output_dir=f"{tmp_path}/out").count() == FILES
+    assert payouts.payout_ledger_dataset(spark, f"{tmp_path}/out/payouts").count() == FILES
+    assert folders(f"{tmp_path}/out/payouts") < FILES / 2
+
+
 def test_an_incremental_load_makes_no_folder_for_each_file(spark, tmp_path):
     source = many_workbooks(spark, f"{tmp_path}/in")
     assert stream_distributor_workbooks(spark, source, output_dir=f"{tmp_path}/out").count() == FILES
