@@ -92,24 +92,28 @@ def distributor_period_pivot(ledger: DataFrame) -> DataFrame:
     """For every advisor, payout by distributor × period with Total margins, long form.
 
     The grid of an advisor spans its own distributors and periods only. Rows without
-    an advisor or a period are left out.
+    an advisor or a period are left out. A line of the grid (one distributor, or the total)
+    is one row until its cells are written out, so the grid itself is never grouped or moved;
+    all cells of an advisor come from one task.
     """
     rows = ledger.where(F.col("advisor").isNotNull() & F.col("period_key").isNotNull())
-    sets = rows.groupingSets(
-        [["advisor", "distributor", "period_key"], ["advisor", "distributor"],
-         ["advisor", "period_key"], ["advisor"]], "advisor", "distributor", "period_key").agg(
-        sum0("advisor_payout", MONEY).alias("payout"),
-        F.grouping("distributor").alias("_gd"), F.grouping("period_key").alias("_gp"))
-    cells = sets.select(
-        "advisor",
-        F.when(F.col("_gd") == 1, F.lit(TOTAL)).otherwise(F.col("distributor")).alias("distributor"),
-        F.when(F.col("_gp") == 1, F.lit(TOTAL)).otherwise(F.col("period_key")).alias("period_key"),
-        (F.col("_gd") == 1).alias("is_total_row"), (F.col("_gp") == 1).alias("is_total_column"), "payout")
-    # An advisor's grand total is the corner of its grid; its row and column totals are the edges.
-    down = cells.where("is_total_column").select("advisor", "distributor", "is_total_row")
-    across = cells.where("is_total_row").select("advisor", "period_key", "is_total_column")
-    return _zero_filled(cells, down.join(across, "advisor")).select(
-        "advisor", "distributor", "period_key", "is_total_row", "is_total_column", "payout")
+    sums = rows.groupingSets(
+        [["advisor", "distributor", "period_key"], ["advisor", "period_key"]], "advisor", "distributor", "period_key").agg(
+        sum0("advisor_payout", MONEY).alias("payout"), (F.grouping("distributor") == 1).alias("is_total_row"))
+
+    def cell(period, is_total, payout):
+        return F.struct(period.alias("period_key"), F.lit(is_total).alias("is_total_column"), payout.cast(MONEY).alias("payout"))
+
+    lines = sums.groupBy("advisor", "distributor", "is_total_row").agg(
+        F.collect_list(cell(F.col("period_key"), False, F.col("payout"))).alias("_cells"), F.sum("payout").alias("_total"))
+    # the total line has every period of its advisor
+    periods = F.first(F.when(F.col("is_total_row"), F.col("_cells.period_key")), ignorenulls=True)
+    lines = lines.withColumn("_periods", periods.over(Window.partitionBy("advisor")))
+    absent = F.transform(F.array_except("_periods", "_cells.period_key"), lambda p: cell(p, False, F.lit(0)))
+    total = F.array(cell(F.lit(TOTAL), True, F.col("_total")))
+    cells = lines.select("advisor", F.when(F.col("is_total_row"), TOTAL).otherwise(F.col("distributor")).alias("distributor"),
+                         "is_total_row", F.inline(F.concat("_cells", absent, total)))
+    return cells.select("advisor", "distributor", "period_key", "is_total_row", "is_total_column", round_money("payout", 2).alias("payout"))
 
 
 def distributor_totals(ledger: DataFrame) -> DataFrame:

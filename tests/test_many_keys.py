@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from brokerlens.operators import distributors
 from brokerlens.plans import payouts
+from brokerlens.sources.sinks import clustered, write_bundle
+from brokerlens.sources.xlsx import read_workbook_files
 from brokerlens.streaming.workbooks import stream_distributor_workbooks, streamed_audit
 from fixtures import write_tables
 
@@ -35,3 +40,17 @@ def test_an_incremental_load_makes_no_folder_for_each_file(spark, tmp_path):
     assert stream_distributor_workbooks(spark, source, output_dir=f"{tmp_path}/out").count() == FILES
     assert streamed_audit(spark, source, output_dir=f"{tmp_path}/out").count() == FILES
     assert folders(f"{tmp_path}/out") < FILES
+
+
+def test_an_advisors_grid_is_written_by_one_task(spark):
+    """So its cells, which can be far more than the payout rows, were neither moved nor grouped."""
+    rows = spark.createDataFrame([(f"AS{i}", f"D{i % 3 + k}", f"{k + 1:02d}_2024", 1) for i in range(20) for k in range(9)],
+                                 "advisor string, distributor string, period_key string, advisor_payout int")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        cells = distributors.distributor_period_pivot(rows.withColumn("advisor_payout", F.col("advisor_payout").cast("decimal(24,6)")))
+        found = cells.groupBy("advisor", F.spark_partition_id().alias("task")).agg(F.count("*").alias("cells"), F.sum("payout").alias("sum")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert len(found) == 20 and {(r.cells, int(r["sum"])) for r in found} == {(100, 36)}
