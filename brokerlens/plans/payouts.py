@@ -192,13 +192,14 @@ def payout_statement_report(spark: SparkSession, base_dir: str, periods=None,
     rows = payout_rows(spark, base_dir, periods).where(F.col("advisor").isNotNull())
     rows.write.mode("overwrite").parquet(f"{root}/_rows")
     landed = spark.read.parquet(f"{root}/_rows")
+    totals = dist.distributor_grand_total(landed)
     write_bundle({
         "Raw_Data": landed.select(*PAYOUT_STATEMENT_COLUMNS),
         "Summary_Table": dist.distributor_period_pivot(landed),
-        "Distribuidor_Totals": dist.distributor_grand_total(landed),
-    }, root, partition_by=("advisor",))
-    return spark.read.parquet(f"{root}/Distribuidor_Totals").select(
-        "advisor", "position", "distributor", "is_grand_total", "payout")
+        "Distribuidor_Totals": totals,
+    }, root, partition_by=("advisor",), gathered=("Summary_Table",))
+    # from the landed rows: reading the table back would list a folder for every advisor
+    return totals.select("advisor", "position", "distributor", "is_grand_total", "payout")
 
 
 def profit_report(spark: SparkSession, base_dir: str, periods=None, output_dir: str | None = None) -> DataFrame:

@@ -66,18 +66,22 @@ def clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     Each task then holds a contiguous slice of keys and writes to few folders, instead
     of every task writing a file into every key's folder. A deterministic hash of the
     row breaks ties, so a key holding a large share of the rows spans several tasks.
+    The number of tasks is fixed: making folders takes the time, and Spark, going by bytes,
+    would give a small table with very many keys to one task.
     """
     tie = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    return df.repartitionByRange(*[F.col(k) for k in keys], tie)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(tasks, *[F.col(k) for k in keys], tie)
 
 
 def write_bundle(tables: Mapping[str, DataFrame], path: str, partition_by: Sequence[str] = (),
-                 fmt: str = "parquet", parallel: int = 4) -> dict[str, str]:
+                 fmt: str = "parquet", parallel: int = 4, gathered: Sequence[str] = ()) -> dict[str, str]:
     """Write each named table under ``path/<name>``; returns the paths written.
 
     The folders are named ``<key>_folder=…``, and the key also stays a column of the files:
     a folder's name can't tell an empty text from null, or ``00123`` from a number.
-    Tables lacking a ``partition_by`` column (run metadata) are written whole. The
+    Tables lacking a ``partition_by`` column (run metadata) are written whole. Those named
+    in ``gathered`` already have each key's rows in one task, and are written as they are. The
     tables are independent, so up to ``parallel`` of them are written as concurrent
     Spark jobs; a failed write fails the bundle.
     """
@@ -88,7 +92,8 @@ def write_bundle(tables: Mapping[str, DataFrame], path: str, partition_by: Seque
         target = f"{path.rstrip('/')}/{name}"
         keys = [k for k in partition_by if k in df.columns]
         folders = {f"{k}_folder": F.col(k) for k in keys}
-        writer = (clustered(df, keys).withColumns(folders) if keys else df).write.mode("overwrite")
+        rows = clustered(df, keys) if keys and name not in gathered else df
+        writer = rows.withColumns(folders).write.mode("overwrite")
         if keys:
             writer = writer.partitionBy(*folders)
         if fmt == "csv":

@@ -61,3 +61,10 @@ def test_small_workbooks_share_a_task(spark, tmp_path):
         (tmp_path / f"w{i}.xlsx").write_bytes(b"not an archive")
     rows = read_workbook_files(spark, str(tmp_path))
     assert rows.rdd.getNumPartitions() < FILES and rows.count() == FILES
+
+
+def test_small_table_of_many_keys_is_written_by_several_tasks(spark, tmp_path):
+    advisors = spark.range(200).select(F.format_string("AS%03d", "id").alias("advisor"))
+    assert clustered(advisors, ["advisor"]).select(F.spark_partition_id()).distinct().count() > 4
+    write_bundle({"t": advisors}, str(tmp_path), partition_by=("advisor",))
+    assert folders(str(tmp_path)) == 201
