@@ -49,7 +49,7 @@ def curve(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
 
 
 def load_backtest_logs(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean the log lines and write the trades dataset partitioned by portfolio.
+    """Clean the log lines and write the trades dataset, kept by portfolio.
 
     Rewriting replaces only the portfolios present in the input. Returns the rows written.
     """
