@@ -4,12 +4,13 @@ The method is a grouped prefix join. All shingles follow one order, rare ones fi
 that are similar enough must share a shingle in their prefixes, the first fifth or so of each
 set. Documents with the same prefix and size form one group; only groups are entered in the
 lists of their prefix shingles, and only lists with more than one group go on. There the groups
-are expanded to their distinct sets, pairs are sifted by size and by a parity bitmap (both
+are expanded to their distinct sets, pairs are sifted by size and by parity bitmaps (these
 filters never lose a link), and what is left is verified on the full sets.
 
 Documents that are all similar to each other must not turn into all their pairs. So each list
 first compares its members with one of them, the leader. Members that link to it are then
-connected, and only pairs that lie in different components are looked at afterwards.
+connected, and only pairs that lie in different components are looked at afterwards: for each
+component the pair that looks most alike, then all pairs whose components are still apart.
 """
 
 from __future__ import annotations
@@ -53,8 +54,21 @@ def _identity(data: bytes) -> int:
     return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
 
 
+def _parity(found: np.ndarray, width: int) -> np.ndarray:
+    """``width`` bits (a power of two), each telling whether an odd number of the hashes end in its number."""
+    return np.packbits((np.bincount((found & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1).astype(np.uint8))
+
+
+def _least_difference(x: pa.BinaryScalar, y: pa.BinaryScalar) -> int:
+    """In how many elements two sets differ at least: the wider parity bitmap is folded to the other's width."""
+    x, y = (np.frombuffer(data.as_buffer(), np.uint8) for data in (x, y))
+    width = min(len(x), len(y))
+    return int(np.bitwise_count(np.bitwise_xor.reduce(np.concatenate([x, y]).reshape(-1, width), axis=0)).sum())
+
+
 def _profiles(rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: set size, ids of its set and of its group, parity bitmap, and the prefix.
+    """Per document: set size, ids of its set and of its group, parity bitmap, and the prefix. Sets
+    with more elements than the bitmap has bits also have a wide one, ``parity``, with a bit or more for each.
 
     A task gives the prefix of each group once, so that thousands of copies don't enter the
     lists thousands of times.
@@ -68,13 +82,13 @@ def _profiles(rows: DataFrame, width: int, percent: int) -> DataFrame:
         often, seen = shared.value, set()
         for batch in batches:
             for start, texts in _chunks(batch, 1):
-                sizes, sets, groups, bitmaps, prefixes, firsts = [], [], [], [], [], []
+                sizes, sets, groups, bitmaps, parities, prefixes, firsts = [], [], [], [], [], [], []
                 for found in shingle_sets(texts, width):
                     n = len(found)
                     sizes.append(n)
                     sets.append(_identity(found.tobytes()) if n else None)
-                    bits = np.bincount((found & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.int64), minlength=64 * BITMAP_WORDS)
-                    bitmaps.append(np.packbits((bits & 1).astype(np.uint8)).view(np.int64))
+                    bitmaps.append(_parity(found, 64 * BITMAP_WORDS).view(np.int64))
+                    parities.append(_parity(found, 1 << (n - 1).bit_length()).tobytes() if n > 64 * BITMAP_WORDS else None)
                     rank = often[(found >> above).astype(np.int64)].astype(np.uint64) << np.uint64(40) | found & below
                     prefix = found[np.argsort(rank)[: n - -(-percent * n // 100) + 1]] if n else found
                     group = _identity(prefix.tobytes() + n.to_bytes(8, "little")) if n else None
@@ -85,17 +99,36 @@ def _profiles(rows: DataFrame, width: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch[0][start : start + len(texts)], "text_key": batch[2][start : start + len(texts)],
                     "n": pa.array(sizes, pa.int64()), "set_id": pa.array(sets, pa.int64()), "group_id": pa.array(groups, pa.int64()),
-                    "bitmap": pa.array(bitmaps, pa.list_(pa.int64())), "firsts": pa.array(firsts, pa.list_(pa.int64())), "prefix": pa.array(prefixes, pa.list_(pa.int64()))})
+                    "bitmap": pa.array(bitmaps, pa.list_(pa.int64())), "parity": pa.array(parities, pa.binary()), "firsts": pa.array(firsts, pa.list_(pa.int64())), "prefix": pa.array(prefixes, pa.list_(pa.int64()))})
+
+    return rows.mapInArrow(profile, "doc_id long, text_key long, n long, set_id long, group_id long, bitmap array<long>, parity binary, firsts array<long>, prefix array<long>")
+
 
-    return rows.mapInArrow(profile, "doc_id long, text_key long, n long, set_id long, group_id long, bitmap array<long>, firsts array<long>, prefix array<long>")
+def _differ(a: str, b: str) -> Column:
+    """In how many bits the parity bitmaps of a pair differ; its sets differ in as many elements at least."""
+    return sum((F.bit_count(F.col(f"{a}.bitmap")[i].bitwiseXOR(F.col(f"{b}.bitmap")[i])) for i in range(BITMAP_WORDS)), F.lit(0))
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
-    """False only for pairs that can't link: by their sizes, or as the sets differ in at least as
-    many elements as their parity bitmaps differ in bits."""
+    """False only for pairs that can't link, by their sizes or their parity bitmaps."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    differ = sum((F.bit_count(F.col(f"{a}.bitmap")[i].bitwiseXOR(F.col(f"{b}.bitmap")[i])) for i in range(BITMAP_WORDS)), F.lit(0))
-    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (differ * (100 + percent) <= (n + m) * (100 - percent))
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (_differ(a, b) * (100 + percent) <= (n + m) * (100 - percent))
+
+
+def _sifted(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those of large sets that can't link by their wide parity bitmaps."""
+    names, layout = pairs.columns, pairs.schema
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [not (x.is_valid and y.is_valid) or _least_difference(x, y) * (100 + percent) <= size * (100 - percent)
+                    for x, y, size in zip(batch["a_parity"], batch["b_parity"], batch["size"].to_pylist(), strict=True)]
+            yield batch.select(names).filter(pa.array(keep, pa.bool_()))
+
+    large, wide = members.where("parity is not null"), pairs
+    for end in ("a", "b"):
+        wide = wide.join(large.select(F.col("set_id").alias(end), F.col("n").alias(f"{end}_n"), F.col("parity").alias(f"{end}_parity")), end, "left")
+    return wide.withColumn("size", F.col("a_n") + F.col("b_n")).mapInArrow(sift, layout)
 
 
 def _packed(found: np.ndarray) -> bytes:
@@ -110,14 +143,13 @@ def _unpacked(data: pa.BinaryScalar) -> np.ndarray:
     return found.reshape(-1).view("<u8")
 
 
-def _verified(pairs: DataFrame, rows: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, a_text, b, b_text) whose full sets link.
 
     The sets are computed from the texts once more, only for texts that occur in a pair. A fixed
     number of counters picks them in the scan; the joins below decide. Only the set of ``b`` moves to its
     partner: those of ``a``, which often has very many partners, stay where the removal of copies has put them.
     """
-    pairs = stored(pairs, f"{folder}/pairs")
     texts = pairs.select(F.explode(F.array("a_text", "b_text")))
     wanted = rows.sparkSession.sparkContext.broadcast(np.packbits(counted(
         texts, lambda batch: [batch[0].to_numpy(zero_copy_only=False) & (TEXT_COUNTERS - 1)], TEXT_COUNTERS) > 0))
@@ -171,7 +203,7 @@ def _components(docs: DataFrame, id_column: str, text_column: str, width: int, p
     profiles = stored(_profiles(rows, width, percent), f"{folder}/profiles")
 
     members = stored(profiles.where("n > 0").groupBy("set_id", "group_id").agg(
-        *(F.min(c).alias(c) for c in ("text_key", "n", "bitmap", "firsts"))), f"{folder}/members")
+        *(F.min(c).alias(c) for c in ("text_key", "n", "bitmap", "parity", "firsts"))), f"{folder}/members")
     shingle = Window.partitionBy("shingle")
     lists = (profiles.where("prefix is not null").select("group_id", F.explode("prefix").alias("shingle"))
              .withColumns({"low": F.min("group_id").over(shingle), "high": F.max("group_id").over(shingle)})
@@ -189,22 +221,37 @@ def _components(docs: DataFrame, id_column: str, text_column: str, width: int, p
     led = pairs(lists.select(F.min("set_id").over(shingle).alias("a"), F.col("set_id").alias("b")).where("a <> b"))
     led = (led.join(member("a"), "a").join(member("b"), "b").where(_may_link("a_member", "b_member", percent))
            .select("a", F.col("a_member.text_key").alias("a_text"), "b", F.col("b_member.text_key").alias("b_text")))
-    links = stored(_verified(led, rows, f"{folder}/leaders", width, percent), f"{folder}/leader-links")
+    led = stored(_sifted(led, members, percent), f"{folder}/leaders")
+    links = stored(_verified(led, rows, width, percent), f"{folder}/leader-links")
     joined = connected_components(links, f"{folder}/leader-components")
 
-    # Lists that still hold several components; in each, all but the leader's are compared with the rest.
-    placed = (lists.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("part", F.coalesce("root", "set_id"))
-              .withColumns({"low": F.min("part").over(shingle), "high": F.max("part").over(shingle),
-                            "main": F.min(F.struct("set_id", "part")).over(shingle)["part"]}).where("low < high"))
-    placed = stored(placed.join(members.drop("group_id"), "set_id").drop("root", "low", "high"), f"{folder}/open-lists")
+    # The leaders are done with, and so are lists of two. Of the others, those stay in which the rest lies in several
+    # components; there, all sets outside the leader's component are compared with the rest.
+    placed = (lists.withColumns({"sets": F.count("*").over(shingle), "leader": F.min("set_id").over(shingle)}).where("sets > 2")
+              .join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("part", F.coalesce("root", "set_id"))
+              .withColumn("main", F.min(F.when(F.col("set_id") == F.col("leader"), F.col("part"))).over(shingle)).where("set_id <> leader")
+              .withColumns({"low": F.min("part").over(shingle), "high": F.max("part").over(shingle)}).where("low < high"))
+    placed = stored(placed.join(members.drop("group_id", "parity"), "set_id").drop("root", "sets", "leader", "low", "high"), f"{folder}/open-lists")
     u, v = placed.where("part <> main").alias("u"), placed.alias("v")
     met = F.arrays_overlap(F.filter("u.firsts", lambda x: x < F.col("u.shingle")), F.col("v.firsts"))
     across = u.join(v, (F.col("u.shingle") == F.col("v.shingle")) & (F.col("u.part") != F.col("v.part"))
                     & ((F.col("v.part") == F.col("v.main")) | (F.col("u.set_id") < F.col("v.set_id")))
                     & _may_link("u", "v", percent) & (F.col("u.crowd") | ~met))
-    more = _verified(across.select(F.col("u.set_id").alias("a"), F.col("u.text_key").alias("a_text"), F.col("v.set_id").alias("b"),
-                                   F.col("v.text_key").alias("b_text")).distinct(), rows, f"{folder}/others", width, percent)
-    joined = connected_components(links.unionByName(more), f"{folder}/components")
+    others = across.select(F.col("u.set_id").alias("a"), F.col("u.text_key").alias("a_text"), F.col("v.set_id").alias("b"), F.col("v.text_key").alias("b_text"),
+                           F.col("u.part").alias("part"), F.col("v.part").alias("other_part"),
+                           (_differ("u", "v") / (F.col("u.n") + F.col("v.n"))).alias("distance")).distinct()
+    others = stored(_sifted(others, members, percent), f"{folder}/others")
+
+    # Most pairs would only say once more that their components are one.
+    likely = stored(others.withColumn("end", F.explode(F.array("part", "other_part"))).groupBy("end")
+                    .agg(F.min(F.struct("distance", "a", "b", "a_text", "b_text")).alias("pair")).select("pair.*").distinct(), f"{folder}/likely")
+    links = stored(links.unionByName(_verified(likely, rows, width, percent)), f"{folder}/likely-links")
+    joined = connected_components(links, f"{folder}/likely-components")
+    apart = others.join(likely, ["a", "b"], "left_anti")
+    for end in ("a", "b"):
+        apart = apart.join(joined.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
+    apart = stored(apart.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b", "a_text", "b_text"), f"{folder}/apart")
+    joined = connected_components(links.unionByName(_verified(apart, rows, width, percent)), f"{folder}/components")
 
     smallest = (profiles.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
                 .join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from brokerlens.llm import ngram_join
 from brokerlens.llm.components import connected_components
 from brokerlens.llm.ngram_join import one_of_each, similarity_components
 from odd_rows import odd_documents
@@ -47,6 +48,28 @@ def test_components_match_all_pairs(spark):
     assert similarity_components(docs.limit(0)).count() == 0
 
 
+def test_few_pairs_are_compared_in_full(spark, monkeypatch):
+    """Texts made up for the test: a family whose members are about as similar as a link asks for, and long texts that share one passage."""
+    made, rows, compared = random.Random(11), [], []
+    words = [f"w{i}" for i in range(400)]
+    for _ in range(60):
+        changed = set(made.sample(range(5, 395, 20), 5))
+        rows.append((len(rows), " ".join(f"x{made.random()}" if i in changed else w for i, w in enumerate(words))))
+    passage = " ".join(f"p{i}" for i in range(700))
+    for _ in range(30):
+        rows.append((len(rows), " ".join([passage, *(f"y{made.random()}" for _ in range(2800))])))
+    verified = ngram_join._verified
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(ngram_join, "_verified", counting)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == brute_force(rows)
+    assert sum(compared) < 3 * len(rows), compared
+
+
 def test_one_document_of_each_class_stays(odd_docs):
     kept = one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
