@@ -251,7 +251,9 @@ def _components(docs: DataFrame, id_column: str, text_column: str, width: int, p
     for end in ("a", "b"):
         apart = apart.join(joined.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
     apart = stored(apart.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b", "a_text", "b_text"), f"{folder}/apart")
-    joined = connected_components(links.unionByName(_verified(apart, rows, width, percent)), f"{folder}/components")
+    more = stored(_verified(apart, rows, width, percent), f"{folder}/more-links")
+    if not more.isEmpty():
+        joined = connected_components(links.unionByName(more), f"{folder}/components")
 
     smallest = (profiles.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
                 .join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
